@@ -29,10 +29,10 @@ BLANK_EXTRAS = ("", "0", "nan", "null")
 #: Names of the five definitions of "delivered" used across the analyses.
 DELIVERED_RULES = ("not_in", "listed", "picked_up", "timed", "substring")
 
-_DISTANCE_TEXT = r"^[0-9]+(\.[0-9]+)?$"
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_ID_TEXT = r"^ *-?[0-9]+ *$"
-_TIME_TEXT = r"^[0-9]{2}-[0-9]{2}-[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+_DISTANCE_TEXT = r"^[0-9]+(\.[0-9]+)?\z"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+_ID_TEXT = r"^ *-?[0-9]+ *\z"
+_TIME_TEXT = r"^[0-9]{2}-[0-9]{2}-[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -188,10 +188,10 @@ def parse_order_time(c: ColumnOrName) -> Column:
     layouts (day-first, ISO) and impossible dates such as 30 February give NULL.
     """
     text = F.regexp_replace(F.trim(_col(c)), " +", " ")
-    day = F.try_to_date(F.substring(text, 1, 10), F.lit("MM-dd-yyyy"))
-    seconds = (F.substring(text, 12, 2).cast("int") * 3600
-               + F.substring(text, 15, 2).cast("int") * 60
-               + F.substring(text, 18, 2).cast("int"))
+    day = F.try_to_date(F.substring(text, 1, 10), "MM-dd-yyyy")
+    seconds = (F.substring(text, 12, 2).try_cast("int") * 3600
+               + F.substring(text, 15, 2).try_cast("int") * 60
+               + F.substring(text, 18, 2).try_cast("int"))
     stamp = day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
     return F.when(text.rlike(_TIME_TEXT) & day.isNotNull(), stamp)
 
