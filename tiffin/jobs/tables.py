@@ -57,3 +57,12 @@ def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned order lines table (replacing any earlier version) and read it back."""
     cleaned = delivery.clean_order_lines(load_table(spark, data_dir, "order_lines"))
     return _publish(spark, cleaned, "clean_order_lines")
+
+
+REBUILD_LOYALTY_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM {name}"
+    for name in LOYALTY_TABLES)
+
+REBUILD_DELIVERY_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM {name}"
+    for name in DELIVERY_TABLES)

@@ -137,3 +137,20 @@ def with_success_pct(totals: DataFrame) -> DataFrame:
     """Add ``success_pct`` = 100 * successful / rows to driver totals."""
     return totals.select("driver_id", "rows", "successful",
                          (F.lit(100.0) * F.col("successful") / F.col("rows")).alias("success_pct"))
+
+
+UNITS_BY_HOUR_WINDOW_SQL = """
+SELECT date_trunc('hour', ordered_at) AS window_start,
+       date_trunc('hour', ordered_at) + INTERVAL 1 HOUR AS window_end,
+       CAST(COUNT(*) AS BIGINT) AS units
+FROM order_lines WHERE ordered_at IS NOT NULL GROUP BY 1, 2
+"""
+
+DRIVER_SUCCESS_TOTALS_SQL = """
+SELECT driver_id, CAST(COUNT(*) AS BIGINT) AS rows,
+       CAST(COUNT(*) FILTER (WHERE cancellation IS NULL OR lower(cancellation) NOT LIKE '%cancel%') AS BIGINT)
+         AS successful,
+       100.0 * COUNT(*) FILTER (WHERE cancellation IS NULL OR lower(cancellation) NOT LIKE '%cancel%')
+         / COUNT(*) AS success_pct
+FROM deliveries GROUP BY driver_id
+"""
