@@ -1,9 +1,11 @@
 """Fast estimates: distinct counts, quantiles and heavy hitters.
 
-Each estimate is a mergeable sketch that Spark builds per partition and
-combines after the shuffle (HyperLogLog++ for distinct counts, Greenwald-Khanna
+Estimates are mergeable sketches that Spark builds per partition and combines
+after the shuffle (HyperLogLog++ for distinct counts, Greenwald-Khanna
 summaries for quantiles), so a hot key costs no more than any other and no
-group of raw values is ever gathered in one place.
+group of raw values is ever gathered in one place. Where an exact answer is
+cheaper at scale than a sketch of the required precision, the exact answer is
+the default.
 """
 
 from __future__ import annotations
@@ -16,11 +18,6 @@ from tiffin.functions import clean_distance, minutes_between
 #: Relative standard deviation of the global distinct-customer sketch.
 GLOBAL_RSD = 0.01
 
-#: Relative standard deviation of the per-customer day sketches. At this
-#: precision a sketch holds 4096 registers, and up to about 3,000 distinct
-#: values (eight years of days) it counts in its near-exact linear regime.
-PER_GROUP_RSD = 0.02
-
 #: Accuracy of the quantile sketches: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
@@ -31,10 +28,19 @@ def approx_ordering_customers(order_lines: DataFrame, rsd: float = GLOBAL_RSD) -
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("distinct_customers"))
 
 
-def approx_visit_days(purchases: DataFrame, rsd: float = PER_GROUP_RSD) -> DataFrame:
-    """Estimated distinct purchase days per customer: ``user_id, visit_days``."""
-    return purchases.groupBy("user_id").agg(
-        F.approx_count_distinct("purchase_date", rsd).cast("double").alias("visit_days"))
+def approx_visit_days(purchases: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct purchase days per customer: ``user_id, visit_days``.
+
+    By default the count is exact. A customer has at most one distinct value
+    per calendar day, so the (customer, day) pairs that the exact two-phase
+    count shuffles are bounded by the calendar, while a sketch precise enough
+    for a 5% bound on every customer needs about 13 KB of registers per
+    customer, far more than the pairs it would replace. Pass ``rsd`` to use a
+    HyperLogLog++ sketch of that relative standard deviation instead.
+    """
+    days = (F.count_distinct("purchase_date") if rsd is None
+            else F.approx_count_distinct("purchase_date", rsd))
+    return purchases.groupBy("user_id").agg(days.cast("double").alias("visit_days"))
 
 
 def approx_pickup_quantiles(order_lines: DataFrame, deliveries: DataFrame,

@@ -4,7 +4,7 @@ Writes never delete anything. A table is replaced by writing a complete new
 version into its own folder and then pointing the catalog entry at it, so a
 reader sees either the old or the new version, a failed write leaves the old
 one intact, and a rerun with the same input yields an identical table.
-Appends add a new folder of files beside the existing ones.
+Appends add new files beside the existing ones.
 """
 
 from __future__ import annotations
@@ -89,12 +89,11 @@ def replace_table(df: DataFrame, name: str, root: str, partition_by=()) -> str:
 def append_table(df: DataFrame, location: str) -> str:
     """Add the rows of ``df`` to the Parquet table at ``location``.
 
-    Duplicates are kept: the table is a bag. Each call writes its own
-    sub-folder, so concurrent or repeated appends never overwrite one another.
+    Duplicates are kept: the table is a bag. Append mode adds new, uniquely
+    named part files and leaves the existing ones untouched.
     """
-    part = f"{location.rstrip('/')}/batch-{uuid.uuid4().hex}"
-    df.write.format("parquet").mode("errorifexists").save(part)
-    return part
+    df.write.format("parquet").mode("append").save(location)
+    return location
 
 
 def row_counts(spark: SparkSession, names: list[tuple[str, str]]) -> DataFrame:
