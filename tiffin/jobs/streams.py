@@ -10,6 +10,7 @@ checkpoint resumes rather than repeats.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiffin.plans.sessions import order_sessions
 from tiffin.schemas import DELIVERIES, ORDER_INBOX, ORDER_LINES, PURCHASES
@@ -76,5 +77,7 @@ def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = scratch_path(spark, "sessions")
     lines = sq.read_stream(spark, data_dir, ORDER_LINES, "order_lines.parquet")
-    sq.await_all([sq.start_landing(lines, f"{root}/lines", f"{root}/checkpoint")])
-    return order_sessions(spark.read.schema(ORDER_LINES).parquet(f"{root}/lines"))
+    timed = (lines.where(F.col("customer_id").isNotNull() & F.col("ordered_at").isNotNull())
+             .select("customer_id", "order_id", "ordered_at"))
+    sq.await_all([sq.start_landing(timed, f"{root}/lines", f"{root}/checkpoint")])
+    return order_sessions(spark.read.parquet(f"{root}/lines"))

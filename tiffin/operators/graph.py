@@ -40,6 +40,17 @@ def _small_star(e: DataFrame) -> DataFrame:
     return leaves.unionByName(low.select("u", F.col("m").alias("v"))).distinct()
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every vertex has at most one edge to a smaller vertex and no
+    vertex has edges both to and from smaller vertices: each component is then
+    a star around its smallest vertex, and the rounds are done."""
+    ends = (e.select(F.col("u").alias("x"), F.lit(1).alias("down"), F.lit(0).alias("up"))
+            .unionByName(e.select(F.col("v").alias("x"), F.lit(0).alias("down"), F.lit(1).alias("up"))))
+    degrees = ends.groupBy("x").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    bad = degrees.where((F.col("down") > 1) | ((F.col("down") > 0) & (F.col("up") > 0)))
+    return bad.limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
                          src: str = "src", dst: str = "dst", vertex: str = "id",
                          max_rounds: int = 100) -> DataFrame:
@@ -52,13 +63,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     shared_dir(spark)
     e = _oriented(edges, src, dst).checkpoint()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        diff = (nxt.withColumn("__new", F.lit(True))
-                .join(e.withColumn("__old", F.lit(True)), ["u", "v"], "full_outer")
-                .where(F.col("__new").isNull() | F.col("__old").isNull()))
-        changed = diff.limit(1).count()
-        e = nxt
-        if changed == 0:
+        e = _small_star(_large_star(e)).checkpoint()
+        if _is_star_forest(e):
             break
     else:
         raise RuntimeError("connected components did not converge")
