@@ -64,3 +64,35 @@ def test_running_spend_survives_restart(spark):
                                                                   products).collect())
     assert got == expected
     assert os.path.isdir(f"{out}/ck")
+
+
+def _late_by_brute_force(times, delay):
+    newest, flags = None, []
+    for t in times:
+        flags.append(t is not None and newest is not None and t < newest - delay)
+        if t is not None and (newest is None or t > newest):
+            newest = t
+    return flags
+
+
+def test_late_lines_follow_arrival_order(spark, data_root):
+    from tiffin.plans.lateness import flag_late_lines
+    from tiffin.sources import load_table
+
+    folder = tempfile.mkdtemp()
+    base = dt.datetime(2021, 1, 1, 12, 0)
+    minutes = [0, 10, 200, 20, None, 150, 139, 141, 300, 5]
+    rows = [(i, 1, 1, None, None, None if m is None else base + dt.timedelta(minutes=m))
+            for i, m in enumerate(minutes)]
+    spark.createDataFrame(rows, schemas.ORDER_LINES).coalesce(1).write.parquet(f"{folder}/order_lines.parquet")
+    for block in (3, 1000):
+        got = flag_late_lines(load_table(spark, folder, "order_lines"), delay_minutes=60, block_rows=block)
+        flags = {r.order_id: r.late for r in got.collect()}
+        times = [r[5] for r in rows]
+        assert [flags[i] for i in range(len(rows))] == _late_by_brute_force(times, dt.timedelta(minutes=60))
+
+    lines = load_table(spark, f"{data_root}/sf0.01", "order_lines")
+    in_file_order = [r.ordered_at for r in lines.select("ordered_at", "_metadata.row_index")
+                     .orderBy("row_index").collect()]
+    expected = sum(_late_by_brute_force(in_file_order, dt.timedelta(minutes=60)))
+    assert flag_late_lines(lines, block_rows=5000).where("late").count() == expected

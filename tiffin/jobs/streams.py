@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.plans.lateness import flag_late_lines
 from tiffin.plans.sessions import order_sessions
 from tiffin.schemas import DELIVERIES, ORDER_INBOX, ORDER_LINES, PURCHASES
 from tiffin.session import scratch_path
@@ -81,3 +82,9 @@ def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
              .select("customer_id", "order_id", "ordered_at"))
     sq.await_all([sq.start_landing(timed, f"{root}/lines", f"{root}/checkpoint")])
     return order_sessions(spark.read.parquet(f"{root}/lines"))
+
+
+def stream_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines flagged late when their order time is more than an hour behind
+    the newest order time among the lines that arrived before them."""
+    return flag_late_lines(load_table(spark, data_dir, "order_lines"))
