@@ -80,6 +80,7 @@ def test_late_lines_follow_arrival_order(spark, data_root):
     from tiffin.sources import load_table
 
     folder = tempfile.mkdtemp()
+    # Made-up order lines, in arrival order, with some arriving late.
     base = dt.datetime(2021, 1, 1, 12, 0)
     minutes = [0, 10, 200, 20, None, 150, 139, 141, 300, 5]
     rows = [(i, 1, 1, None, None, None if m is None else base + dt.timedelta(minutes=m))
