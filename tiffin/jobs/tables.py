@@ -12,7 +12,7 @@ from tiffin.jobs import on_tables
 from tiffin.plans import delivery, tables
 from tiffin.schemas import DELIVERY_TABLES, LOYALTY_TABLES
 from tiffin.session import shared_dir
-from tiffin.sources.tables import load_table, rebuild_tables, replace_table
+from tiffin.sources.tables import ensure_namespace, load_table, rebuild_tables, replace_table
 
 key_audit = on_tables(tables.key_audit)
 text_width_audit = on_tables(tables.text_width_audit)
@@ -41,7 +41,7 @@ def rebuild_delivery_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {DELIVERY_NAMESPACE}")
+    ensure_namespace(spark, DELIVERY_NAMESPACE, f"{_tables_root(spark)}/{DELIVERY_NAMESPACE}.db")
     table = f"{DELIVERY_NAMESPACE}.{name}"
     replace_table(df, table, _tables_root(spark))
     return spark.table(table)

@@ -61,6 +61,23 @@ GROUP BY p.user_id
 """
 
 
+def daily_spend(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """``user_id, purchase_date, units, spend`` per customer and day.
+
+    Only dated purchases of known products count. This is the grain at which
+    the membership totals meet the members table: a customer has at most one
+    row per calendar day, so even a customer with a large share of all
+    purchases brings few rows to the join. ``spend`` is NULL only when every
+    price of the day is NULL.
+    """
+    per_product = (purchases.where(F.col("purchase_date").isNotNull() & F.col("product_id").isNotNull())
+                   .groupBy("user_id", "purchase_date", "product_id")
+                   .agg(F.count(F.lit(1)).alias("units")))
+    priced = per_product.join(products.select("product_id", "price"), "product_id")
+    return priced.groupBy("user_id", "purchase_date").agg(
+        F.sum("units").alias("units"), F.sum(F.col("price") * F.col("units")).alias("spend"))
+
+
 def visit_days(purchases: DataFrame) -> DataFrame:
     """Distinct non-NULL purchase dates per customer (``user_id, visit_days``).
 
@@ -232,9 +249,10 @@ def spend_before_membership(purchases: DataFrame, members: DataFrame,
 
     ``user_id, total_orders, total_spent``.
     """
-    rows = _member_purchases(purchases, members, products, "before")
-    return rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("total_orders"),
-                                       F.sum("price").alias("total_spent"))
+    days = join_theta(daily_spend(purchases, products), members.select("user_id", "member_since"),
+                      "user_id", F.col("purchase_date") <= F.col("member_since"))
+    return days.groupBy("user_id").agg(F.sum("units").alias("total_orders"),
+                                       F.sum("spend").alias("total_spent"))
 
 
 SPEND_BEFORE_MEMBERSHIP_SQL = """
@@ -350,10 +368,12 @@ def first_year_points_per_user(purchases: DataFrame, members: DataFrame, product
 
     ``user_id, units, total_points``.
     """
-    rows = _first_year_rows(purchases, members, products, years)
-    return rows.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("units"),
-        (F.sum("price") * F.lit(float(rate))).cast("double").alias("total_points"))
+    date, since = F.col("purchase_date"), F.col("member_since")
+    days = join_theta(daily_spend(purchases, products), members.select("user_id", "member_since"),
+                      "user_id", (date >= since) & (date <= add_years(since, years)))
+    return days.groupBy("user_id").agg(
+        F.sum("units").alias("units"),
+        (F.sum("spend") * F.lit(float(rate))).cast("double").alias("total_points"))
 
 
 FIRST_YEAR_POINTS_PER_USER_SQL = """
@@ -451,15 +471,15 @@ def monthly_revenue(purchases: DataFrame, products: DataFrame, members: DataFram
     ``month, units, revenue, buyers, member_units``; only dated purchases of
     known products count. A join-day purchase counts as a member's.
     """
-    rows = (purchases.where(F.col("purchase_date").isNotNull())
-            .join(products.select("product_id", "price"), "product_id"))
-    rows = join_theta(rows, members.select("user_id", "member_since"), "user_id",
-                      F.col("member_since") <= F.col("purchase_date"), how="left")
-    return (rows.groupBy(F.trunc("purchase_date", "month").alias("month"))
-            .agg(F.count(F.lit(1)).alias("units"),
-                 F.coalesce(F.sum("price"), F.lit(0).cast("bigint")).alias("revenue"),
+    days = join_theta(daily_spend(purchases, products), members.select("user_id", "member_since"),
+                      "user_id", F.col("member_since") <= F.col("purchase_date"), how="left")
+    zero = F.lit(0).cast("bigint")
+    return (days.groupBy(F.trunc("purchase_date", "month").alias("month"))
+            .agg(F.sum("units").alias("units"),
+                 F.coalesce(F.sum("spend"), zero).alias("revenue"),
                  F.count_distinct("user_id").cast("bigint").alias("buyers"),
-                 F.count_if(F.col("member_since").isNotNull()).cast("bigint").alias("member_units")))
+                 F.coalesce(F.sum(F.when(F.col("member_since").isNotNull(), F.col("units"))), zero)
+                 .alias("member_units")))
 
 
 MONTHLY_REVENUE_SQL = """
@@ -483,18 +503,18 @@ def member_spend_before_after(purchases: DataFrame, members: DataFrame,
     ``user_id, member_since, units_before, spend_before, units_after,
     spend_after``. A join-day purchase is in both halves.
     """
-    rows = (purchases.where(F.col("purchase_date").isNotNull())
-            .join(products.select("product_id", "price"), "product_id")
-            .join(members.where(F.col("member_since").isNotNull())
-                  .select("user_id", "member_since"), "user_id"))
+    days = daily_spend(purchases, products).join(
+        members.where(F.col("member_since").isNotNull()).select("user_id", "member_since"), "user_id")
     before = F.col("purchase_date") <= F.col("member_since")
     after = F.col("purchase_date") >= F.col("member_since")
     zero = F.lit(0).cast("bigint")
-    return rows.groupBy("user_id", "member_since").agg(
-        F.count_if(before).cast("bigint").alias("units_before"),
-        F.coalesce(F.sum(F.when(before, F.col("price"))), zero).alias("spend_before"),
-        F.count_if(after).cast("bigint").alias("units_after"),
-        F.coalesce(F.sum(F.when(after, F.col("price"))), zero).alias("spend_after"))
+
+    def total(side, col):
+        return F.coalesce(F.sum(F.when(side, F.col(col))), zero)
+
+    return days.groupBy("user_id", "member_since").agg(
+        total(before, "units").alias("units_before"), total(before, "spend").alias("spend_before"),
+        total(after, "units").alias("units_after"), total(after, "spend").alias("spend_after"))
 
 
 MEMBER_SPEND_BEFORE_AFTER_SQL = """

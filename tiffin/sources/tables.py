@@ -115,7 +115,7 @@ def rebuild_tables(tables: dict[str, DataFrame], namespace: str, root: str) -> D
     """
     first = next(iter(tables.values()))
     spark = first.sparkSession
-    ensure_namespace(spark, namespace)
+    ensure_namespace(spark, namespace, f"{root.rstrip('/')}/{namespace}.db")
     for name, df in tables.items():
         schema = schemas.TABLES.get(name)
         typed = conform(df, schema) if schema is not None else df
