@@ -2,6 +2,7 @@
 
 from tiffin.operators.graph import connected_components
 from tiffin.operators.relational import (
+    join_asof,
     join_theta,
     rank_within,
     ratio_truncated,
@@ -10,5 +11,5 @@ from tiffin.operators.relational import (
     top_with_ties,
 )
 
-__all__ = ["connected_components", "join_theta", "rank_within", "ratio_truncated",
+__all__ = ["connected_components", "join_asof", "join_theta", "rank_within", "ratio_truncated",
            "rows_at_extreme", "top_k", "top_with_ties"]

@@ -101,6 +101,24 @@ def join_theta(facts: DataFrame, anchors: DataFrame, on: str, condition: Column,
     return facts.join(anchors, (facts[on] == anchors[on]) & condition, how).drop(anchors[on])
 
 
+def join_asof(facts: DataFrame, anchors: DataFrame, on: str, time: str, anchor: str,
+              direction: str = "forward") -> DataFrame:
+    """For each key, the facts nearest its anchor, with the anchor's columns.
+
+    ``forward`` keeps the earliest facts on or after the anchor, ``backward``
+    the latest on or before it; ties at that time are all kept. The anchor is
+    joined as an equi-join with the inequality as residual condition, and the
+    pick is :func:`rows_at_extreme`, so a key with many facts is never held in
+    one task.
+    """
+    if direction not in ("forward", "backward"):
+        raise ValueError("direction must be 'forward' or 'backward'")
+    forward = direction == "forward"
+    cond = F.col(time) >= F.col(anchor) if forward else F.col(time) <= F.col(anchor)
+    joined = join_theta(facts, anchors, on, cond)
+    return rows_at_extreme(joined, on, time, pick="min" if forward else "max")
+
+
 def ratio_truncated(total: Column, count: Column) -> Column:
     """``total / count`` truncated toward zero; NULL when count is 0."""
     return F.call_function("div", total, F.nullif(count, F.lit(0)))

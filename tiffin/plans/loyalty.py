@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions import add_years, integer_divide
-from tiffin.operators import join_theta, rank_within, rows_at_extreme, top_with_ties
+from tiffin.operators import join_asof, join_theta, rank_within, rows_at_extreme, top_with_ties
 
 _MEMBER_PURCHASE_COLUMNS = ["user_id", "purchase_date", "product_id", "member_since", "product_name"]
 
@@ -195,22 +195,12 @@ WHERE r = 1
 """
 
 
-def _member_purchases(purchases: DataFrame, members: DataFrame, products: DataFrame,
-                      side: str) -> DataFrame:
-    """Purchases of known products made on/after (``side='after'``) or
-    on/before (``'before'``) the customer's join day."""
-    date, since = F.col("purchase_date"), F.col("member_since")
-    cond = date >= since if side == "after" else date <= since
-    return (purchases.join(members.select("user_id", "member_since"), "user_id").where(cond)
-            .join(products.select("product_id", "product_name", "price"), "product_id"))
-
-
 def first_purchase_as_member(purchases: DataFrame, members: DataFrame,
                              products: DataFrame) -> DataFrame:
     """What each member bought first on or after joining; ties all kept."""
-    rows = _member_purchases(purchases, members, products, "after")
-    return rows_at_extreme(rows, "user_id", "purchase_date", pick="min").select(
-        _MEMBER_PURCHASE_COLUMNS)
+    named = purchases.join(products.select("product_id", "product_name"), "product_id")
+    return join_asof(named, members.select("user_id", "member_since"), "user_id", "purchase_date",
+                     "member_since", direction="forward").select(_MEMBER_PURCHASE_COLUMNS)
 
 
 FIRST_PURCHASE_AS_MEMBER_SQL = """
@@ -227,9 +217,9 @@ WHERE r = 1
 def last_purchase_before_membership(purchases: DataFrame, members: DataFrame,
                                     products: DataFrame) -> DataFrame:
     """What each member bought last on or before joining; ties all kept."""
-    rows = _member_purchases(purchases, members, products, "before")
-    return rows_at_extreme(rows, "user_id", "purchase_date", pick="max").select(
-        _MEMBER_PURCHASE_COLUMNS)
+    named = purchases.join(products.select("product_id", "product_name"), "product_id")
+    return join_asof(named, members.select("user_id", "member_since"), "user_id", "purchase_date",
+                     "member_since", direction="backward").select(_MEMBER_PURCHASE_COLUMNS)
 
 
 LAST_PURCHASE_BEFORE_MEMBERSHIP_SQL = """
