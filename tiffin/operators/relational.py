@@ -106,17 +106,20 @@ def join_asof(facts: DataFrame, anchors: DataFrame, on: str, time: str, anchor:
     """For each key, the facts nearest its anchor, with the anchor's columns.
 
     ``forward`` keeps the earliest facts on or after the anchor, ``backward``
-    the latest on or before it; ties at that time are all kept. The anchor is
-    joined as an equi-join with the inequality as residual condition, and the
-    pick is :func:`rows_at_extreme`, so a key with many facts is never held in
-    one task.
+    the latest on or before it; ties at that time are all kept. The facts are
+    first reduced to their distinct (key, time) pairs, which meet the anchors
+    in an equi-join with the inequality as residual condition; the nearest
+    time per key is picked on that small table and joined back to the facts on
+    (key, time). A key with many facts is therefore never held in one task.
     """
     if direction not in ("forward", "backward"):
         raise ValueError("direction must be 'forward' or 'backward'")
     forward = direction == "forward"
     cond = F.col(time) >= F.col(anchor) if forward else F.col(time) <= F.col(anchor)
-    joined = join_theta(facts, anchors, on, cond)
-    return rows_at_extreme(joined, on, time, pick="min" if forward else "max")
+    times = facts.where(F.col(time).isNotNull()).select(on, time).distinct()
+    nearest = rows_at_extreme(join_theta(times, anchors, on, cond), on, time,
+                              pick="min" if forward else "max")
+    return facts.join(nearest, [on, time])
 
 
 def ratio_truncated(total: Column, count: Column) -> Column:

@@ -395,16 +395,31 @@ FROM purchases
 """
 
 
-def _with_membership(purchases: DataFrame, members: DataFrame) -> DataFrame:
-    """Every purchase, with ``member_since`` when it was made as a member.
-
-    The inequality sits inside the outer join's condition, so purchases made
-    before joining survive with a NULL ``member_since``.
+def _membership_days(purchases: DataFrame, members: DataFrame) -> DataFrame:
+    """``user_id, purchase_date, __n, member_since`` per customer and day.
+
+    ``__n`` counts the day's purchase rows; ``member_since`` is set when the
+    day is on or after the customer's join day. Purchases meet the members
+    table at this grain, one row per customer and calendar day, so a customer
+    with a large share of all purchases brings few rows to the join. The
+    inequality sits inside the outer join's condition, so days before joining
+    survive with a NULL ``member_since``.
     """
-    return join_theta(purchases, members.select("user_id", "member_since"), "user_id",
+    days = purchases.groupBy("user_id", "purchase_date").agg(F.count(F.lit(1)).alias("__n"))
+    return join_theta(days, members.select("user_id", "member_since"), "user_id",
                       F.col("purchase_date") >= F.col("member_since"), how="left")
 
 
+def _label_purchases(purchases: DataFrame, labelled_days: DataFrame) -> DataFrame:
+    """Every purchase row with its day's ``member_since`` and ``rank_label``,
+    joined back on (customer, day); a NULL day matches NULL."""
+    days = labelled_days.select(F.col("user_id").alias("__u"), F.col("purchase_date").alias("__d"),
+                                "member_since", "rank_label")
+    cond = (purchases["user_id"] == days["__u"]) & purchases["purchase_date"].eqNullSafe(days["__d"])
+    return (purchases.join(days, cond)
+            .select("user_id", "purchase_date", "product_id", "member_since", "rank_label"))
+
+
 def ranked_member_transactions(purchases: DataFrame, members: DataFrame) -> DataFrame:
     """Every purchase labelled 'NA' unless made as a member, else ranked by join date.
 
@@ -413,10 +428,9 @@ def ranked_member_transactions(purchases: DataFrame, members: DataFrame) -> Data
     A customer has a single join date, so every member purchase ranks '1';
     :func:`member_purchase_sequence` is the newest-first numbering.
     """
-    rows = _with_membership(purchases, members)
+    days = _membership_days(purchases, members)
     label = F.when(F.col("member_since").isNotNull(), F.lit("1")).otherwise(F.lit("NA"))
-    return rows.select("user_id", "purchase_date", "product_id", "member_since",
-                       label.alias("rank_label"))
+    return _label_purchases(purchases, days.withColumn("rank_label", label))
 
 
 RANKED_MEMBER_TRANSACTIONS_SQL = """
@@ -432,13 +446,13 @@ LEFT JOIN members m ON p.user_id = m.user_id AND p.purchase_date >= m.member_sin
 def member_purchase_sequence(purchases: DataFrame, members: DataFrame) -> DataFrame:
     """Every purchase labelled 'NA' unless made as a member, else numbered
     newest first among the member's purchases (equal dates share a number)."""
-    rows = _with_membership(purchases, members).withColumn(
+    days = _membership_days(purchases, members).withColumn(
         "__member", F.col("member_since").isNotNull())
-    ranked = rank_within(rows, ["user_id", "__member"], "purchase_date", descending=True,
-                         nulls_first=False, name="__rnk")
-    label = F.when(F.col("__member"), F.col("__rnk").cast("string")).otherwise(F.lit("NA"))
-    return ranked.select("user_id", "purchase_date", "product_id", "member_since",
-                         label.alias("rank_label"))
+    later = (Window.partitionBy("user_id", "__member").orderBy(F.desc("purchase_date"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    rank = F.lit(1) + F.coalesce(F.sum("__n").over(later), F.lit(0))
+    label = F.when(F.col("__member"), rank.cast("string")).otherwise(F.lit("NA"))
+    return _label_purchases(purchases, days.withColumn("rank_label", label))
 
 
 MEMBER_PURCHASE_SEQUENCE_SQL = """
