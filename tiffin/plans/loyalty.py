@@ -323,9 +323,17 @@ WHERE r = 1
 
 def _first_year_rows(purchases: DataFrame, members: DataFrame, products: DataFrame,
                      years: int = 1) -> DataFrame:
+    """Purchases of known products inside the member's first ``years``.
+
+    The members table is met by the distinct (customer, day) pairs, and the
+    qualifying days are joined back to the purchases on (customer, day), so a
+    customer with a large share of purchases is spread over many tasks.
+    """
     date, since = F.col("purchase_date"), F.col("member_since")
-    return (join_theta(purchases, members.select("user_id", "member_since"), "user_id",
-                       (date >= since) & (date <= add_years(since, years)))
+    days = (purchases.where(date.isNotNull()).select("user_id", "purchase_date").distinct())
+    qualifying = join_theta(days, members.select("user_id", "member_since"), "user_id",
+                            (date >= since) & (date <= add_years(since, years)))
+    return (purchases.join(qualifying, ["user_id", "purchase_date"])
             .join(products.select("product_id", "price"), "product_id"))
 
 
