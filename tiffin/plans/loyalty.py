@@ -70,12 +70,10 @@ def daily_spend(purchases: DataFrame, products: DataFrame) -> DataFrame:
     purchases brings few rows to the join. ``spend`` is NULL only when every
     price of the day is NULL.
     """
-    per_product = (purchases.where(F.col("purchase_date").isNotNull() & F.col("product_id").isNotNull())
-                   .groupBy("user_id", "purchase_date", "product_id")
-                   .agg(F.count(F.lit(1)).alias("units")))
-    priced = per_product.join(products.select("product_id", "price"), "product_id")
+    priced = (purchases.where(F.col("purchase_date").isNotNull())
+              .join(products.select("product_id", "price"), "product_id"))
     return priced.groupBy("user_id", "purchase_date").agg(
-        F.sum("units").alias("units"), F.sum(F.col("price") * F.col("units")).alias("spend"))
+        F.count(F.lit(1)).alias("units"), F.sum("price").alias("spend"))
 
 
 def visit_days(purchases: DataFrame) -> DataFrame:
