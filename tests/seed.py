@@ -1,4 +1,4 @@
-"""Small hand-made tables from the loyalty and delivery case studies.
+"""Small hand-made loyalty and delivery tables.
 
 The rows are made up for the tests: three customers buying three products,
 and ten roll orders with four drivers. They are small enough to work every

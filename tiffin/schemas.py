@@ -19,14 +19,14 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
-# Loyalty study.
+# Loyalty tables.
 APP_USERS = _schema(("user_id", _L), ("signup_date", _D))
 MEMBERS = _schema(("user_id", _L), ("member_since", _D))
 PURCHASES = _schema(("user_id", _L), ("purchase_date", _D), ("product_id", _L))
 PRODUCTS = _schema(("product_id", _L), ("product_name", _S), ("price", _L))
 POINT_RULES = _schema(("product_id", _L), ("spend_per_point", _L))
 
-# Delivery study.
+# Delivery tables.
 ORDER_LINES = _schema(("order_id", _L), ("customer_id", _L), ("item_id", _L),
                       ("exclusions", _S), ("extras", _S), ("ordered_at", _TS))
 DELIVERIES = _schema(("order_id", _L), ("driver_id", _L), ("picked_up_at", _TS),
@@ -57,8 +57,8 @@ DELIVERY_TABLES = {
 
 TABLES = {**LOYALTY_TABLES, **DELIVERY_TABLES, "order_inbox": ORDER_INBOX}
 
-#: Declared primary keys of the loyalty tables. One of the study's setup
-#: scripts also declares ``purchases.user_id`` a key, which its rows break.
+#: Declared primary keys of the loyalty tables. ``purchases.user_id`` is declared
+#: a key as well, although a customer buys many times; the key audit reports it.
 DECLARED_KEYS = [
     ("app_users", "user_id"),
     ("members", "user_id"),
