@@ -16,13 +16,14 @@ from tiffin.plans.lateness import flag_late_lines
 from tiffin.plans.sessions import order_sessions
 from tiffin.schemas import DELIVERIES, ORDER_INBOX, ORDER_LINES, PURCHASES
 from tiffin.session import scratch_path
-from tiffin.sources.tables import load_table
+from tiffin.sources.tables import load_table, stream_path
 from tiffin.streaming import queries as sq
 
 
 def _intake(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
     root = scratch_path(spark, "intake")
-    inbox = sq.read_stream(spark, data_dir, ORDER_INBOX, "order_inbox.parquet", max_files_per_trigger)
+    inbox = sq.read_stream(spark, stream_path(data_dir, "order_inbox"), ORDER_INBOX,
+                           max_files_per_trigger=max_files_per_trigger)
     sq.await_all(sq.start_order_intake(inbox, f"{root}/order_lines", f"{root}/quarantine",
                                        f"{root}/checkpoint"))
     return spark.read.schema(ORDER_LINES).parquet(f"{root}/order_lines")
@@ -51,20 +52,20 @@ def _running(spark: SparkSession, name: str, totals: DataFrame, keys: list[str])
 
 def stream_units_by_hour_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running rolls per one-hour window of order time, late lines included."""
-    lines = sq.read_stream(spark, data_dir, ORDER_LINES, "order_lines.parquet")
+    lines = sq.read_stream(spark, stream_path(data_dir, "order_lines"), ORDER_LINES)
     return _running(spark, "units_by_hour", sq.units_by_hour_window(lines), ["window_start"])
 
 
 def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running list-price spend per customer as purchases stream in."""
-    purchases = sq.read_stream(spark, data_dir, PURCHASES, "purchases.parquet")
+    purchases = sq.read_stream(spark, stream_path(data_dir, "purchases"), PURCHASES)
     products = load_table(spark, data_dir, "products")
     return _running(spark, "customer_spend", sq.customer_spend_totals(purchases, products), ["user_id"])
 
 
 def stream_driver_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-driver delivery rows, successful rows and success percentage."""
-    deliveries = sq.read_stream(spark, data_dir, DELIVERIES, "deliveries.parquet")
+    deliveries = sq.read_stream(spark, stream_path(data_dir, "deliveries"), DELIVERIES)
     totals = _running(spark, "driver_success", sq.driver_success_totals(deliveries), ["driver_id"])
     return sq.with_success_pct(totals)
 
@@ -77,7 +78,7 @@ def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     batch run.
     """
     root = scratch_path(spark, "sessions")
-    lines = sq.read_stream(spark, data_dir, ORDER_LINES, "order_lines.parquet")
+    lines = sq.read_stream(spark, stream_path(data_dir, "order_lines"), ORDER_LINES)
     timed = (lines.where(F.col("customer_id").isNotNull() & F.col("ordered_at").isNotNull())
              .select("customer_id", "order_id", "ordered_at"))
     sq.await_all([sq.start_landing(timed, f"{root}/lines", f"{root}/checkpoint")])

@@ -23,6 +23,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Path for streaming table ``name``: one Parquet file or a folder of them.
+
+    The last letter is written as a one-letter glob class, so the file stream
+    source treats the path as a pattern: it then accepts a single
+    ``<name>.parquet`` file as well as a folder of that name, and matches no
+    other name.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema (``SELECT *``).
 
