@@ -811,7 +811,8 @@ def ingredient_demand(order_lines: DataFrame, deliveries: DataFrame, recipes: Da
     exclusions, extras) combination, which collapses the fact table to the
     distinct customisations; each combination's ingredient sets are then
     computed with array functions and exploded with its line count as weight.
-    Recipes and ingredients have a fixed size and are broadcast.
+    Recipes and ingredients have a fixed size and are broadcast; the counts
+    are broadcast only after being cut down to ingredients on file.
     """
     combos = (delivered_lines(order_lines, deliveries)
               .groupBy("item_id", "exclusions", "extras").agg(F.count(_one()).alias("n")))
@@ -839,8 +840,11 @@ def ingredient_demand(order_lines: DataFrame, deliveries: DataFrame, recipes: Da
         total("added").alias("added_units"), total("net").alias("net_units"))
     zero = F.lit(0).cast("bigint")
     cols = ["recipe_units", "excluded_units", "added_units", "net_units"]
-    return (ingredients.select("ingredient_id", "ingredient_name")
-            .join(F.broadcast(counts), "ingredient_id", "left")
+    on_file = ingredients.select("ingredient_id", "ingredient_name")
+    # Ids come from free text, so the counts are first cut down to ingredients on
+    # file (a fixed-size table); what is left has at most one row per ingredient.
+    known = counts.join(F.broadcast(on_file.select("ingredient_id")), "ingredient_id")
+    return (on_file.join(F.broadcast(known), "ingredient_id", "left")
             .select("ingredient_id", "ingredient_name", *[F.coalesce(c, zero).alias(c) for c in cols]))
 
 
