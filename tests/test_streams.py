@@ -97,3 +97,32 @@ def test_late_lines_follow_arrival_order(spark, data_root):
                      .orderBy("row_index").collect()]
     expected = sum(_late_by_brute_force(in_file_order, dt.timedelta(minutes=60)))
     assert flag_late_lines(lines, block_rows=5000).where("late").count() == expected
+
+
+def test_compacted_totals_match_the_full_log(spark):
+    src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    products = seed.frame(spark, "products")
+
+    def land(i, rows):
+        spark.createDataFrame(rows, schemas.PURCHASES).coalesce(1).write.parquet(f"{src}/b{i}")
+
+    def run():
+        stream = sq.read_stream(spark, f"{src}/*", schemas.PURCHASES, max_files_per_trigger=1)
+        sq.await_all([sq.start_running_totals(sq.customer_spend_totals(stream, products),
+                                              f"{out}/changes", f"{out}/ck")])
+
+    land(0, seed.PURCHASES[:6])
+    land(1, seed.PURCHASES[6:10])
+    run()
+    sq.compact_totals(spark, f"{out}/changes", f"{out}/snapshots", ["user_id"])
+    land(2, seed.PURCHASES[10:])
+    run()
+    sq.compact_totals(spark, f"{out}/changes", f"{out}/snapshots", ["user_id"])
+    land(3, seed.PURCHASES[:2])
+    run()
+    full = normalise(tuple(r) for r in sq.current_totals(spark, f"{out}/changes", ["user_id"]).collect())
+    compacted = normalise(tuple(r) for r in sq.current_totals(
+        spark, f"{out}/changes", ["user_id"], f"{out}/snapshots").collect())
+    expected = normalise(tuple(r) for r in loyalty.customer_spend(
+        seed.frame(spark, "purchases", seed.PURCHASES + seed.PURCHASES[:2]), products).collect())
+    assert full == compacted == expected

@@ -14,6 +14,7 @@ chosen so that a restart can neither lose nor repeat rows:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -95,15 +96,50 @@ def start_running_totals(totals: DataFrame, changes_path: str, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
-def current_totals(spark: SparkSession, changes_path: str, keys: list[str]) -> DataFrame:
-    """The latest logged value of every key: a grouped pick by batch id."""
+def current_totals(spark: SparkSession, changes_path: str, keys: list[str],
+                   snapshots_path: str | None = None) -> DataFrame:
+    """The latest logged value of every key: a grouped pick by batch id.
+
+    With ``snapshots_path`` (written by :func:`compact_totals`), only the
+    newest snapshot and the changes logged after it are read; each batch's
+    change files hold a single batch id, so Parquet statistics let the scan
+    skip the older ones.
+    """
     log = spark.read.parquet(changes_path)
+    if snapshots_path is not None:
+        snapshots = spark.read.parquet(snapshots_path)
+        upto = snapshots.agg(F.max("batch_id")).scalar()
+        log = (snapshots.where(F.col("batch_id") == upto)
+               .unionByName(log.where(F.col("batch_id") > upto)))
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("__v"))
     return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
 
 
+def compact_totals(spark: SparkSession, changes_path: str, snapshots_path: str,
+                   keys: list[str]) -> None:
+    """Append the current totals to ``snapshots_path``, tagged with the latest
+    batch id, so later reads can skip the change log up to that batch.
+
+    Safe to run beside the stream: a batch replayed after the snapshot writes
+    the same totals under its old id, which the snapshot already holds.
+    """
+    log = spark.read.parquet(changes_path)
+    upto = log.agg(F.max("batch_id")).scalar()
+    previous = snapshots_path if _has_rows(spark, snapshots_path) else None
+    totals = current_totals(spark, changes_path, keys, previous)
+    totals.withColumn("batch_id", upto).where(F.col("batch_id").isNotNull()) \
+        .write.mode("append").parquet(snapshots_path)
+
+
+def _has_rows(spark: SparkSession, path: str) -> bool:
+    try:
+        return spark.read.parquet(path).limit(1).count() > 0
+    except AnalysisException:
+        return False
+
+
 def units_by_hour_window(order_lines: DataFrame) -> DataFrame:
     """Rolls per one-hour event-time window: ``window_start, window_end, units``.
 
