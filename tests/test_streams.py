@@ -126,3 +126,33 @@ def test_compacted_totals_match_the_full_log(spark):
     expected = normalise(tuple(r) for r in loyalty.customer_spend(
         seed.frame(spark, "purchases", seed.PURCHASES + seed.PURCHASES[:2]), products).collect())
     assert full == compacted == expected
+
+
+def test_streamed_late_flags_match_the_batch_rule(spark):
+    from tiffin.plans.lateness import flag_late_lines
+
+    src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    # Made-up order lines in three arriving files; some lines are late.
+    base = dt.datetime(2021, 1, 1, 12, 0)
+    files = [[0, 10, 200, 20], [None, 150, 139, 300], [141, 5, 300, 236]]
+    order = 0
+    for i, minutes in enumerate(files):
+        rows = []
+        for m in minutes:
+            rows.append((order, 1, 1, None, None, None if m is None else base + dt.timedelta(minutes=m)))
+            order += 1
+        spark.createDataFrame(rows, schemas.ORDER_LINES).coalesce(1).write.parquet(f"{src}/f{i}")
+        os.utime(f"{src}/f{i}", None)
+
+    def run():
+        stream = sq.read_stream(spark, f"{src}/*", schemas.ORDER_LINES, max_files_per_trigger=1)
+        sq.await_all([sq.start_late_line_flagging(stream, f"{out}/flagged", f"{out}/ck")])
+
+    run()
+    run()
+    streamed = {r.order_id: r.late for r in sq.flagged_lines(spark, f"{out}/flagged").collect()}
+    batch = {r.order_id: r.late for r in flag_late_lines(
+        spark.read.schema(schemas.ORDER_LINES).parquet(f"{src}/*")).collect()}
+    assert streamed == batch
+    times = [None if m is None else base + dt.timedelta(minutes=m) for minutes in files for m in minutes]
+    assert [streamed[i] for i in range(len(times))] == _late_by_brute_force(times, dt.timedelta(minutes=60))

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.plans.lateness import flag_late_lines
 from tiffin.plans.sessions import order_sessions
 from tiffin.schemas import DELIVERIES, ORDER_INBOX, ORDER_LINES, PURCHASES
 from tiffin.session import scratch_path
@@ -87,5 +86,12 @@ def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines flagged late when their order time is more than an hour behind
-    the newest order time among the lines that arrived before them."""
-    return flag_late_lines(load_table(spark, data_dir, "order_lines"))
+    the newest order time among the lines that arrived before them.
+
+    The lines are streamed and flagged batch by batch as they arrive; late
+    lines are the ones left out of live counts.
+    """
+    root = scratch_path(spark, "late_lines")
+    lines = sq.read_stream(spark, stream_path(data_dir, "order_lines"), ORDER_LINES)
+    sq.await_all([sq.start_late_line_flagging(lines, f"{root}/flagged", f"{root}/checkpoint")])
+    return sq.flagged_lines(spark, f"{root}/flagged")

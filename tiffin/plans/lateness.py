@@ -6,7 +6,7 @@ more than ``delay`` behind the newest order time among the lines that arrived
 before it. Late lines are flagged and left out of live counts.
 
 Arrival order is the order in which the source files were written and the
-rows within them: (file modification time, file name, row index), read from
+rows within them: (file modification time, file path, row index), read from
 the Parquet scan's metadata, so it does not depend on how Spark splits or
 schedules the scan.
 
@@ -27,27 +27,36 @@ _BLOCK = ["__file_time", "__file", "__block"]
 
 
 def flag_late_lines(order_lines: DataFrame, delay_minutes: int = 60,
-                    block_rows: int = 1_000_000) -> DataFrame:
+                    block_rows: int = 1_000_000, newest_before=None,
+                    keep_arrival: bool = False) -> DataFrame:
     """Each line with its watermark and a ``late`` flag.
 
     ``order_id, customer_id, item_id, ordered_at, watermark, late``.
     watermark is the newest order time among earlier arrivals minus the delay
     (NULL for the first arrivals); a line with a NULL order time is never late.
-    ``order_lines`` must be a Parquet scan, whose file metadata gives arrival.
+    ``order_lines`` must be a Parquet scan (or a stream batch that kept the
+    scan's ``_metadata``), whose file metadata gives arrival. ``newest_before``
+    (a Column or value) is the newest order time of lines that arrived before
+    all of these; ``keep_arrival`` adds the ``arrival_file`` and
+    ``arrival_row`` that identify each line.
     """
     arrivals = order_lines.select(
         *_COLUMNS, F.col("_metadata.file_modification_time").alias("__file_time"),
-        F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row"),
+        F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"),
         F.floor(F.col("_metadata.row_index") / F.lit(block_rows)).alias("__block"))
     in_block = Window.partitionBy(*_BLOCK).orderBy("__row").rowsBetween(Window.unboundedPreceding, -1)
     scanned = arrivals.withColumn("__before", F.max("ordered_at").over(in_block))
     blocks = arrivals.groupBy(*_BLOCK).agg(F.max("ordered_at").alias("__block_max"))
     earlier = Window.orderBy(*_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = blocks.select(*_BLOCK, F.max("__block_max").over(earlier).alias("__carried"))
-    newest = F.greatest("__before", "__carried")
-    watermark = newest - F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")
+    seeds = [F.col("__before"), F.col("__carried")]
+    if newest_before is not None:
+        seeds.append(newest_before if isinstance(newest_before, F.Column)
+                     else F.lit(newest_before).cast("timestamp_ntz"))
+    watermark = F.greatest(*seeds) - F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")
+    arrival = [F.col("__file").alias("arrival_file"), F.col("__row").alias("arrival_row")] if keep_arrival else []
     return (scanned.join(carried, _BLOCK, "left")
-            .select(*_COLUMNS, watermark.alias("watermark"))
+            .select(*_COLUMNS, watermark.alias("watermark"), *arrival)
             .withColumn("late", F.coalesce(F.col("ordered_at") < F.col("watermark"), F.lit(False))))
 
 

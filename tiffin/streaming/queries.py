@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.functions import delivered_flag
+from tiffin.plans.lateness import flag_late_lines
 from tiffin.plans.tables import accepted_rows, rejected_rows, type_inbox
 
 
@@ -140,6 +141,39 @@ def _has_rows(spark: SparkSession, path: str) -> bool:
         return False
 
 
+# --- Late lines -------------------------------------------------------------------
+
+def start_late_line_flagging(lines: DataFrame, flagged_path: str, checkpoint: str,
+                             delay_minutes: int = 60, trigger: dict | None = None) -> StreamingQuery:
+    """Flag each streamed order line late or on time as it arrives.
+
+    ``lines`` must be a file stream of order lines. Each micro-batch is
+    flagged in arrival order, seeded with the newest order time of all earlier
+    batches, which is read back from ``flagged_path``. Those batches' rows are
+    final, so a replayed batch writes the same rows; each row carries its
+    arrival file and row, and :func:`flagged_lines` drops replayed copies.
+    """
+    spark = lines.sparkSession
+    with_arrival = lines.select("*", "_metadata")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        earlier = None
+        if _has_rows(spark, flagged_path):
+            earlier = (spark.read.parquet(flagged_path).where(F.col("batch_id") < batch_id)
+                       .agg(F.max("ordered_at")).scalar())
+        flagged = flag_late_lines(batch, delay_minutes, newest_before=earlier, keep_arrival=True)
+        flagged.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(flagged_path)
+
+    writer = (with_arrival.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
+    return _trigger(writer, trigger).start()
+
+
+def flagged_lines(spark: SparkSession, flagged_path: str) -> DataFrame:
+    """The flagged lines written by :func:`start_late_line_flagging`, each once."""
+    rows = spark.read.parquet(flagged_path).dropDuplicates(["arrival_file", "arrival_row"])
+    return rows.select("order_id", "customer_id", "item_id", "ordered_at", "watermark", "late")
+
+
 def units_by_hour_window(order_lines: DataFrame) -> DataFrame:
     """Rolls per one-hour event-time window: ``window_start, window_end, units``.
 
