@@ -8,8 +8,8 @@ is banded here and computed exactly for each candidate.
 
 Copies of a text are one node, so they never meet as pairs. Where many texts share a band, each
 is compared with the most central one (a text that many others resemble) and not with
-all of them. Only texts that are not like it are compared with the others of that band, by
-their signatures, in blocks of bounded size. Links between texts give the classes.
+all of them. Only texts that are not like it are compared with the others of that band, in
+blocks of bounded size. Links between texts give the classes.
 """
 
 from __future__ import annotations
@@ -84,6 +84,33 @@ def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, n
     return float((1 / (from_a + from_b)).sum())
 
 
+class _Similarities:
+    """Exact similarities within a group of texts, one against many at a time."""
+
+    def __init__(self, shingled: list[tuple[np.ndarray, np.ndarray]]):
+        self.shingled = shingled
+        every, weights = np.concatenate([x for x, _ in shingled]), np.concatenate([w for _, w in shingled])
+        order = np.argsort(every, kind="stable")
+        self.every, self.weights = every[order], weights[order]
+        self.owner = np.repeat(np.arange(len(shingled)), [len(x) for x, _ in shingled])[order]
+        self.totals = np.array([w.sum() for _, w in shingled])
+
+    def to_one(self, k: int, others: np.ndarray) -> np.ndarray:
+        """Similarity of text ``k`` to each of ``others``."""
+        if not len(others):
+            return np.empty(0)
+        shingles, weights = self.shingled[k]
+        starts, ends = (np.searchsorted(self.every, shingles, side) for side in ("left", "right"))
+        lengths = ends - starts
+        at = np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+        weights = np.repeat(weights, lengths)
+        shared, unequal = (np.bincount(self.owner[at], x, len(self.totals))[others] for x in (weights, weights != self.weights[at]))
+        found = shared / (self.totals[k] + self.totals[others] - shared)
+        for x in np.flatnonzero(unequal):  # the short form holds if shared shingles weigh the same in both
+            found[x] = probability_jaccard(self.shingled[k], self.shingled[others[x]])
+        return found
+
+
 def sketch_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id, content, sketch, bands``; ``content`` is null for a text without words."""
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -110,12 +137,8 @@ def sketch_documents(docs: DataFrame, id_column: str = "doc_id", text_column: st
     return rows.mapInPandas(sketch, "id long, content binary, sketch binary, bands array<long>")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, threshold: float, id_column: str, text_column: str) -> DataFrame:
-    """The ``a, b`` of ``pairs`` whose texts are similar enough, from the texts themselves."""
-    ends = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
-    texts = saved(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-                  .join(ends, "id", "left_semi"), "near-texts")
-
+def _central_links(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """``a, b``: texts that are similar enough to the central text ``b`` of one of their bands."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingled = lru_cache(64)(weighted_shingles)
         for batch in batches:
@@ -123,38 +146,57 @@ def _verified(pairs: DataFrame, docs: DataFrame, threshold: float, id_column: st
                      for x, y in zip(batch["text_a"], batch["text_b"], strict=True)]
             yield batch.loc[alike, ["a", "b"]]
 
+    pairs = members.where("id != center").select(F.col("id").alias("a"), F.col("center").alias("b")).distinct()
     return (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .mapInPandas(compare, "a long, b long"))
 
 
-def _other_candidates(members: DataFrame, linked: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    """Pairs within a band of which one isn't like the central text, if their signatures agree enough.
+def _other_links(members: DataFrame, linked: DataFrame, sketched: DataFrame, texts: DataFrame,
+                 threshold: float) -> DataFrame:
+    """Links within a band between texts of which one isn't like the central text.
 
-    Members are dealt to blocks; each pair of blocks of a band is one group of bounded size.
+    Members are dealt to blocks; each pair of blocks of a band is one group of bounded size. A
+    pair is looked at in the first band that it shares, if the signatures agree enough, and
+    unless earlier links of the group connect it. So a group reports fewer links than members.
     """
     least = SLOTS * threshold - MARGIN * (SLOTS * threshold * (1 - threshold)) ** 0.5
     known = linked.select(F.col("a").alias("id"), F.col("b").alias("center"), F.lit(True).alias("like"))
     apart = members.where("id != center").join(known, ["id", "center"], "left").withColumn("like", F.col("like").isNotNull())
     open_bands = apart.groupBy("band").agg(F.count("*").alias("n"), F.sum((~F.col("like")).cast("int")).alias("unlike"))
-    rows = apart.join(open_bands.where("unlike > 0 AND n > 1"), "band")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    rows = (rows.withColumn("block", F.pmod(F.xxhash64("id", "band"), blocks).cast("int"))
+    rows = (apart.join(open_bands.where("unlike > 0 AND n > 1"), "band")
+            .withColumn("block", F.pmod(F.xxhash64("id", "band"), blocks).cast("int"))
             .select("id", "band", "like", "block", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
             .select("id", "band", "like", "block", F.least("block", "other").alias("low"),
-                    F.greatest("block", "other").alias("high")).join(sketches, "id"))
+                    F.greatest("block", "other").alias("high"))
+            .join(sketched.select("id", "sketch", "bands"), "id").join(texts, "id"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        table = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(-1, SLOTS)
+        sketches = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(-1, SLOTS)
+        bands, band = np.stack(group["bands"].to_list()), group["band"].iat[0]
         ids, like, block = (group[x].to_numpy() for x in ("id", "like", "block"))
         across, found = group["low"].iat[0] != group["high"].iat[0], []
+        joined = np.where(like, -1, np.arange(len(ids)))  # all that are like the center are connected
+        candidates = {}
         for k in np.flatnonzero(~like):
-            near = (table == table[k]).sum(axis=1) >= least
-            near &= (ids != ids[k]) & (like | (ids < ids[k])) & ((block != block[k]) | (not across))
-            found += [(ids[k], other) for other in ids[near]]
+            agree = (sketches == sketches[k]).sum(axis=1)
+            near = np.flatnonzero((agree >= least) & (like | (ids < ids[k])) & ((block != block[k]) | (not across)))
+            first = bands[k][(bands[near] == bands[k]).argmax(axis=1)]
+            if (first == band).any():
+                candidates[k] = near[first == band]
+        wanted = np.unique(np.concatenate([[*candidates], *candidates.values()])).astype(int)
+        similar = _Similarities([weighted_shingles(group["text"].iat[k]) for k in wanted]) if len(wanted) else None
+        for k, near in candidates.items():
+            near = near[joined[near] != joined[k]]
+            alike = similar.to_one(np.searchsorted(wanted, k), np.searchsorted(wanted, near)) >= threshold - 1e-9
+            for other in near[alike]:
+                if joined[other] != joined[k]:
+                    found.append((ids[k], ids[other]))
+                    joined[joined == joined[k]] = joined[other]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return rows.groupBy("band", "low", "high").applyInPandas(compare, "a long, b long").distinct()
+    return rows.groupBy("band", "low", "high").applyInPandas(compare, "a long, b long")
 
 
 def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, id_column: str = "doc_id",
@@ -178,12 +220,10 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, id_column: str
     members = saved(weighed.select("id", "band").join(
         centers.select("band", (-F.col("top.key")).alias("center")), "band"), "members")
 
-    pairs = members.where("id != center").select(F.col("id").alias("a"), F.col("center").alias("b")).distinct()
-    links = saved(_verified(pairs, docs, threshold, id_column, text_column), "central-links")
-    others = saved(_other_candidates(members, links, kept.select("id", "sketch"), threshold)
-                   .join(pairs, ["a", "b"], "left_anti"), "other-candidates")
-    if not others.isEmpty():
-        links = links.unionByName(saved(_verified(others, docs, threshold, id_column, text_column), "other-links"))
+    texts = saved(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+                  .join(members.select("id").distinct(), "id", "left_semi"), "near-texts")
+    central = saved(_central_links(members, texts, threshold), "central-links")
+    links = central.unionByName(saved(_other_links(members, central, kept, texts, threshold), "other-links"))
 
     classes = connected_components(links, src="a", dst="b").select(F.col("id").alias("node"), "component")
     of_node = nodes.join(classes, "node", "left").select("content", F.coalesce("component", "node").alias("class_id"))
