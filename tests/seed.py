@@ -1,8 +1,7 @@
-"""Small hand-made loyalty and delivery tables.
+"""Small loyalty and delivery tables, invented for the tests.
 
-The rows are made up for the tests: three customers buying three products,
-and ten roll orders with four drivers. They are small enough to work every
-answer out by hand.
+Three customers buy soup, bread and cake, and four order wraps that three drivers deliver.
+They are small enough to work every answer out by hand.
 """
 
 from __future__ import annotations
@@ -14,52 +13,40 @@ from tiffin import schemas
 D = dt.date
 T = dt.datetime
 
-PRODUCTS = [(1, "p1", 980), (2, "p2", 870), (3, "p3", 330)]
-POINT_RULES = [(1, 5), (2, 2), (3, 5)]
-MEMBERS = [(1, D(2017, 9, 22)), (3, D(2017, 4, 21))]
-APP_USERS = [(1, D(2014, 9, 2)), (2, D(2015, 1, 15)), (3, D(2014, 4, 11))]
+PRODUCTS = [(1, "lentil soup", 400), (2, "rye bread", 250), (3, "plum cake", 900)]
+POINT_RULES = [(1, 5), (2, 2), (3, 10)]
+MEMBERS = [(7, D(2020, 3, 1)), (8, D(2021, 6, 15))]
+APP_USERS = [(7, D(2019, 1, 5)), (8, D(2019, 2, 6)), (9, D(2019, 3, 7))]
 PURCHASES = [
-    (1, D(2016, 3, 11), 1), (1, D(2016, 5, 20), 3), (1, D(2016, 11, 9), 1), (1, D(2017, 3, 11), 2),
-    (1, D(2017, 4, 19), 2), (1, D(2018, 3, 19), 3), (1, D(2019, 10, 23), 2),
-    (2, D(2017, 9, 24), 1), (2, D(2017, 11, 8), 2), (2, D(2018, 9, 10), 3), (2, D(2020, 7, 20), 3),
-    (3, D(2016, 11, 10), 1), (3, D(2016, 12, 15), 2), (3, D(2016, 12, 20), 2), (3, D(2017, 12, 7), 2),
-    (3, D(2019, 12, 18), 1),
+    (7, D(2019, 5, 2), 2), (7, D(2019, 8, 11), 2), (7, D(2020, 2, 28), 1), (7, D(2020, 4, 4), 3),
+    (7, D(2021, 9, 9), 2), (7, D(2021, 10, 1), 2),
+    (8, D(2019, 7, 7), 3), (8, D(2021, 6, 1), 1), (8, D(2021, 7, 20), 1), (8, D(2021, 12, 24), 2),
+    (9, D(2020, 10, 10), 2), (9, D(2020, 10, 11), 3), (9, D(2020, 12, 1), 3),
 ]
 
-MENU = [(1, "Non Veg Roll"), (2, "Veg Roll")]
+MENU = [(1, "Falafel Wrap"), (2, "Beet Wrap"), (3, "Egg Wrap")]
 ORDER_LINES = [
-    (1, 101, 1, "", "", T(2021, 1, 1, 18, 5, 2)),
-    (2, 101, 1, "", "", T(2021, 1, 1, 19, 0, 52)),
-    (3, 102, 1, "", "", T(2021, 1, 2, 23, 51, 23)),
-    (3, 102, 2, "", "NaN", T(2021, 1, 2, 23, 51, 23)),
-    (4, 103, 1, "4", "", T(2021, 1, 4, 13, 23, 46)),
-    (4, 103, 1, "4", "", T(2021, 1, 4, 13, 23, 46)),
-    (4, 103, 2, "4", "", T(2021, 1, 4, 13, 23, 46)),
-    (5, 104, 1, None, "1", T(2021, 1, 8, 21, 0, 29)),
-    (6, 101, 2, None, None, T(2021, 1, 8, 21, 3, 13)),
-    (7, 105, 2, None, "1", T(2021, 1, 8, 21, 20, 29)),
-    (8, 102, 1, None, None, T(2021, 1, 9, 23, 54, 33)),
-    (9, 103, 1, "4", "1,5", T(2021, 1, 10, 11, 22, 59)),
-    (10, 104, 1, None, None, T(2021, 1, 11, 18, 34, 49)),
-    (10, 104, 1, "2,6", "1,4", T(2021, 1, 11, 18, 34, 49)),
+    (21, 501, 1, "", "", T(2022, 5, 2, 12, 10, 30)),
+    (21, 501, 2, "3", "", T(2022, 5, 2, 12, 10, 30)),
+    (22, 502, 1, None, "NaN", T(2022, 5, 2, 12, 59, 59)),
+    (23, 501, 3, "3", "1, 2", T(2022, 5, 4, 19, 20, 0)),
+    (23, 501, 3, "3", "1, 2", T(2022, 5, 4, 19, 20, 0)),
+    (23, 501, 1, "0", "", T(2022, 5, 4, 19, 20, 0)),
+    (24, 503, 2, None, None, T(2022, 5, 7, 23, 58, 10)),
+    (25, 502, 2, "", "5", T(2022, 5, 8, 10, 0, 0)),
+    (26, 504, 1, None, None, T(2022, 5, 8, 12, 30, 0)),
 ]
 DELIVERIES = [
-    (1, 1, T(2021, 1, 1, 18, 15, 34), "20km", "32 minutes", ""),
-    (2, 1, T(2021, 1, 1, 19, 10, 54), "20km", "27 minutes", ""),
-    (3, 1, T(2021, 1, 3, 0, 12, 37), "13.4km", "20 mins", "NaN"),
-    (4, 2, T(2021, 1, 4, 13, 53, 3), "23.4", "40", "NaN"),
-    (5, 3, T(2021, 1, 8, 21, 10, 57), "10", "15", "NaN"),
-    (6, 3, None, None, None, "Cancellation"),
-    (7, 2, T(2021, 1, 8, 21, 30, 45), "25km", "25mins", None),
-    (8, 2, T(2021, 1, 10, 0, 15, 2), "23.4 km", "15 minute", None),
-    (9, 2, None, None, None, "Customer Cancellation"),
-    (10, 1, T(2021, 1, 11, 18, 50, 20), "10km", "10minutes", None),
+    (21, 1, T(2022, 5, 2, 12, 25, 10), "5km", "12 minutes", ""),
+    (22, 2, T(2022, 5, 2, 13, 4, 0), "7.255 km", "20 mins", None),
+    (23, 1, T(2022, 5, 4, 19, 45, 59), "12KM", "30", "NaN"),
+    (24, 2, T(2022, 5, 8, 0, 10, 0), " 3.5km ", "9minutes", None),
+    (25, 3, None, None, None, "Customer Cancellation"),
+    (26, 2, T(2022, 5, 8, 12, 41, 0), "4", "8 mins", None),
 ]
-DRIVERS = [(1, D(2021, 1, 1)), (2, D(2021, 1, 3)), (3, D(2021, 1, 8)), (4, D(2021, 1, 15))]
-INGREDIENTS = [(i, name) for i, name in enumerate(
-    ["BBQ Chicken", "Chilli Sauce", "Chicken", "Cheese", "Kebab", "Mushrooms", "Onions",
-     "Egg", "Peppers", "schezwan sauce", "Tomatoes", "Tomato Sauce"], start=1)]
-RECIPES = [(1, "1,2,3,4,5,6,8,10"), (2, "4,6,7,9,11,12")]
+DRIVERS = [(1, D(2022, 1, 10)), (2, D(2022, 2, 20)), (3, D(2022, 4, 30))]
+INGREDIENTS = [(1, "Tahini"), (2, "Mint"), (3, "Pickles"), (4, "Beetroot"), (5, "Fried egg")]
+RECIPES = [(1, "1,2,3"), (2, "3, 4"), (3, "5")]
 
 ROWS = {
     "products": PRODUCTS, "point_rules": POINT_RULES, "members": MEMBERS, "app_users": APP_USERS,

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from tests import seed
 from tests.compare import normalise
+from tiffin.operators.relational import rank_within, rows_at_extreme
 from tiffin import functions as tf
 from tiffin import schemas
 from tiffin.plans import delivery as dv
@@ -121,15 +122,15 @@ def test_distance_mean_counts_missing_distance(spark):
 def test_inbox_typing(spark):
     # Made-up inbox lines covering good and bad ids and dates.
     raw = spark.createDataFrame([
-        (" 12 ", "7", "1", "", "1,5", "01-04-2021  13:23:46"),
-        ("2.0", "7", "1", None, None, "01-04-2021 13:23:46"),
+        (" 12 ", "7", "1", "", "1,5", "01-04-2021  14:05:06"),
+        ("2.0", "7", "1", None, None, "01-04-2021 14:05:06"),
         ("5", None, None, None, None, "02-30-2021 10:00:00"),
-        ("6", "7", "2", None, None, "2021-01-04 13:23:46"),
+        ("6", "7", "2", None, None, "2021-01-04 14:05:06"),
         ("7", "-3", "2", None, None, None),
         ("", "7", "2", None, None, None),
     ], schemas.ORDER_INBOX)
     accepted = [tuple(r) for r in tb.inbox_accepted(raw).collect()]
-    assert accepted == [(12, 7, 1, "", "1,5", T(2021, 1, 4, 13, 23, 46)), (7, -3, 2, None, None, None)]
+    assert accepted == [(12, 7, 1, "", "1,5", T(2021, 1, 4, 14, 5, 6)), (7, -3, 2, None, None, None)]
     assert tb.inbox_rejects(raw).count() == 4
 
 
@@ -137,7 +138,7 @@ def test_key_and_width_audits(spark):
     t = seed.tables(spark)
     keys = normalise(tuple(r) for r in tb.key_audit(t["app_users"], t["members"], t["products"],
                                                      t["purchases"]).collect())
-    assert keys == normalise([("purchases", 1, 7), ("purchases", 2, 4), ("purchases", 3, 5)])
+    assert keys == normalise([("purchases", 7, 6), ("purchases", 8, 4), ("purchases", 9, 3)])
     lines = seed.frame(spark, "order_lines", [(1, 1, 1, None, "1,2,3", None)])
     widths = {(r.table_name, r.column_name): r for r in tb.text_width_audit(
         lines, t["deliveries"], t["menu"], t["ingredients"], t["recipes"]).collect()}
@@ -166,3 +167,9 @@ def test_weekday_and_hour_labels(spark):
     df = spark.createDataFrame([(T(2021, 1, 4, 0, 30),), (None,)], "ts timestamp_ntz")
     got = df.select(tf.weekday_name("ts"), tf.hour_bucket("ts")).collect()
     assert [tuple(r) for r in got] == [("Monday", "0-1"), (None, "-")]
+
+
+def test_ranks_keep_rows_whose_group_is_null(spark):
+    df = spark.createDataFrame([(None, 1), (None, 2), (5, 3)], "g int, x int")
+    assert sorted((r.x, r.rnk) for r in rank_within(df, "g", "x").collect()) == [(1, 1), (2, 2), (3, 1)]
+    assert sorted(r.x for r in rows_at_extreme(df, "g", "x").collect()) == [1, 3]

@@ -28,59 +28,57 @@ def same(df, expected):
 
 
 def test_customer_spend(t):
-    same(ly.customer_spend(t["purchases"], t["products"]), [(1, 5230), (2, 2510), (3, 4570)])
+    same(ly.customer_spend(t["purchases"], t["products"]), [(7, 2300), (8, 1950), (9, 2050)])
 
 
 def test_visit_days(t):
-    same(ly.visit_days(t["purchases"]), [(1, 7), (2, 4), (3, 5)])
+    same(ly.visit_days(t["purchases"]), [(7, 6), (8, 4), (9, 3)])
 
 
 def test_first_purchase(t):
     same(ly.first_purchase(t["purchases"], t["products"]),
-         [(1, D(2016, 3, 11), 1, "p1"), (2, D(2017, 9, 24), 1, "p1"), (3, D(2016, 11, 10), 1, "p1")])
+         [(7, D(2019, 5, 2), 2, "rye bread"), (8, D(2019, 7, 7), 3, "plum cake"), (9, D(2020, 10, 10), 2, "rye bread")])
 
 
 def test_product_popularity_is_ordered(t):
-    assert [tuple(r) for r in ly.product_popularity(t["purchases"]).collect()] == [(2, 7), (1, 5), (3, 4)]
+    assert [tuple(r) for r in ly.product_popularity(t["purchases"]).collect()] == [(2, 6), (3, 4), (1, 3)]
 
 
 def test_product_buyers_and_best_seller(t):
-    same(ly.product_buyers(t["purchases"]), [(1, 3), (2, 1), (3, 3)])
-    same(ly.best_seller_buyers(t["purchases"]), [(1, 2, 3), (2, 2, 1), (3, 2, 3)])
+    same(ly.product_buyers(t["purchases"]), [(7, 4), (8, 1), (9, 1)])
+    same(ly.best_seller_buyers(t["purchases"]), [(7, 2, 4), (8, 2, 1), (9, 2, 1)])
 
 
 def test_favourite_product(t):
-    same(ly.favourite_product(t["purchases"]), [(1, 2, 3), (2, 3, 2), (3, 2, 3)])
+    same(ly.favourite_product(t["purchases"]), [(7, 2, 4), (8, 1, 2), (9, 3, 2)])
 
 
 def test_first_and_last_purchase_around_joining(t):
     same(ly.first_purchase_as_member(t["purchases"], t["members"], t["products"]),
-         [(1, D(2018, 3, 19), 3, D(2017, 9, 22), "p3"), (3, D(2017, 12, 7), 2, D(2017, 4, 21), "p2")])
+         [(7, D(2020, 4, 4), 3, D(2020, 3, 1), "plum cake"), (8, D(2021, 7, 20), 1, D(2021, 6, 15), "lentil soup")])
     same(ly.last_purchase_before_membership(t["purchases"], t["members"], t["products"]),
-         [(1, D(2017, 4, 19), 2, D(2017, 9, 22), "p2"), (3, D(2016, 12, 20), 2, D(2017, 4, 21), "p2")])
+         [(7, D(2020, 2, 28), 1, D(2020, 3, 1), "lentil soup"), (8, D(2021, 6, 1), 1, D(2021, 6, 15), "lentil soup")])
 
 
 def test_spend_before_membership(t):
-    same(ly.spend_before_membership(t["purchases"], t["members"], t["products"]),
-         [(1, 5, 4030), (3, 3, 2720)])
+    same(ly.spend_before_membership(t["purchases"], t["members"], t["products"]), [(7, 3, 900), (8, 2, 1300)])
 
 
 def test_points(t):
-    same(ly.customer_points(t["purchases"], t["products"], t["point_rules"]),
-         [(1, 1829), (2, 763), (3, 1697)])
-    same(ly.top_points_product(t["purchases"], t["products"], t["point_rules"]), [(2, 3045)])
+    same(ly.customer_points(t["purchases"], t["products"], t["point_rules"]), [(7, 670), (8, 375), (9, 305)])
+    same(ly.top_points_product(t["purchases"], t["products"], t["point_rules"]), [(2, 750)])
 
 
 def test_first_year_points(t):
     same(ly.first_year_points(t["purchases"], t["members"], t["products"]),
-         [(1, 3, D(2018, 3, 19), D(2017, 9, 22), 165.0), (3, 2, D(2017, 12, 7), D(2017, 4, 21), 435.0)])
-    same(ly.first_year_points_per_user(t["purchases"], t["members"], t["products"]),
-         [(1, 1, 165.0), (3, 1, 435.0)])
+         [(7, 3, D(2020, 4, 4), D(2020, 3, 1), 450.0), (8, 1, D(2021, 7, 20), D(2021, 6, 15), 200.0),
+          (8, 2, D(2021, 12, 24), D(2021, 6, 15), 125.0)])
+    same(ly.first_year_points_per_user(t["purchases"], t["members"], t["products"]), [(7, 1, 450.0), (8, 2, 325.0)])
 
 
 def test_ranked_transactions(t):
     ranked = ly.ranked_transactions(t["purchases"]).collect()
-    assert len(ranked) == 16
+    assert len(ranked) == 13
     by_user = {}
     for r in ranked:
         by_user.setdefault(r.user_id, []).append((r.purchase_date, r.rnk))
@@ -90,68 +88,77 @@ def test_ranked_transactions(t):
 
 def test_member_labels(t):
     labelled = ly.ranked_member_transactions(t["purchases"], t["members"]).collect()
-    assert len(labelled) == 16
+    assert len(labelled) == 13
     assert sorted((r.user_id, r.purchase_date) for r in labelled if r.rank_label == "1") == [
-        (1, D(2018, 3, 19)), (1, D(2019, 10, 23)), (3, D(2017, 12, 7)), (3, D(2019, 12, 18))]
+        (7, D(2020, 4, 4)), (7, D(2021, 9, 9)), (7, D(2021, 10, 1)), (8, D(2021, 7, 20)), (8, D(2021, 12, 24))]
     assert all(r.member_since is None for r in labelled if r.rank_label == "NA")
     sequence = ly.member_purchase_sequence(t["purchases"], t["members"]).collect()
     assert sorted((r.user_id, r.purchase_date, r.rank_label) for r in sequence if r.rank_label != "NA") == [
-        (1, D(2018, 3, 19), "2"), (1, D(2019, 10, 23), "1"), (3, D(2017, 12, 7), "2"),
-        (3, D(2019, 12, 18), "1")]
+        (7, D(2020, 4, 4), "3"), (7, D(2021, 9, 9), "2"), (7, D(2021, 10, 1), "1"),
+        (8, D(2021, 7, 20), "2"), (8, D(2021, 12, 24), "1")]
 
 
 def test_counts(t):
-    same(dv.items_ordered(t["order_lines"]), [(14,)])
-    same(dv.ordering_customers(t["order_lines"]), [(5,)])
-    same(dv.distinct_orders(t["order_lines"]), [(10,)])
+    same(dv.items_ordered(t["order_lines"]), [(9,)])
+    same(dv.ordering_customers(t["order_lines"]), [(4,)])
+    same(dv.distinct_orders(t["order_lines"]), [(6,)])
 
 
 def test_driver_counts(t):
-    same(dv.driver_deliveries(t["deliveries"]), [(1, 3), (2, 1), (3, 1)])
-    same(dv.driver_completed_orders(t["deliveries"]), [(1, 4), (2, 3), (3, 1)])
-    same(dv.driver_success_rate(t["deliveries"]), [(1, 100.0), (2, 75.0), (3, 50.0)])
+    same(dv.driver_deliveries(t["deliveries"]), [(1, 2)])
+    same(dv.driver_completed_orders(t["deliveries"]), [(1, 2), (2, 3)])
+    same(dv.driver_success_rate(t["deliveries"]), [(1, 100.0), (2, 100.0), (3, 0.0)])
 
 
 def test_delivered_items(t):
-    same(dv.delivered_by_item(t["order_lines"], t["deliveries"]), [(1, 9), (2, 3)])
-    same(dv.largest_delivered_order(t["order_lines"], t["deliveries"]), [(4, 3)])
+    same(dv.delivered_by_item(t["order_lines"], t["deliveries"]), [(1, 4), (2, 2), (3, 2)])
+    same(dv.largest_delivered_order(t["order_lines"], t["deliveries"]), [(23, 3)])
 
 
 def test_customer_item_mix(t):
-    names = {1: "Non Veg Roll", 2: "Veg Roll"}
-    expected = [(101, 1, 2), (101, 2, 1), (102, 1, 2), (102, 2, 1), (103, 1, 3), (103, 2, 1),
-                (104, 1, 3), (105, 2, 1)]
+    names = dict(seed.MENU)
+    expected = [(501, 1, 2), (501, 2, 1), (501, 3, 2), (502, 1, 1), (502, 2, 1), (503, 2, 1), (504, 1, 1)]
     same(dv.customer_item_mix(t["order_lines"], t["menu"]), [(*r, names[r[1]]) for r in expected])
 
 
 def test_customisation(t):
     same(dv.customisation_by_customer(t["order_lines"], t["deliveries"]),
-         [(101, "no change", 2), (102, "no change", 3), (103, "change", 3), (104, "change", 2),
-          (104, "no change", 1), (105, "change", 1)])
-    same(dv.fully_customised_items(t["order_lines"], t["deliveries"]),
-         [("both_inc", 1), ("either_one_ornot", 11)])
+         [(501, "change", 3), (501, "no change", 2), (502, "no change", 1), (503, "no change", 1),
+          (504, "no change", 1)])
+    same(dv.fully_customised_items(t["order_lines"], t["deliveries"]), [("both_inc", 2), ("either_one_ornot", 6)])
 
 
 def test_time_of_day(t):
-    same(dv.items_by_hour(t["order_lines"]),
-         [("11-12", 1), ("13-14", 3), ("18-19", 3), ("19-20", 1), ("21-22", 3), ("23-24", 3)])
-    same(dv.orders_by_weekday(t["order_lines"]),
-         [("Friday", 5), ("Saturday", 2), ("Sunday", 1), ("Monday", 2)])
+    same(dv.items_by_hour(t["order_lines"]), [("10-11", 1), ("12-13", 4), ("19-20", 3), ("23-24", 1)])
+    same(dv.orders_by_weekday(t["order_lines"]), [("Monday", 2), ("Wednesday", 1), ("Saturday", 1), ("Sunday", 2)])
 
 
 def test_waits(t):
-    same(dv.driver_pickup_time(t["order_lines"], t["deliveries"]), [(1, 14), (2, 20), (3, 10)])
+    same(dv.driver_pickup_time(t["order_lines"], t["deliveries"]), [(1, 20), (2, 9)])
     same(dv.preparation_time_by_order(t["order_lines"], t["deliveries"]),
-         [(1, 1, 10), (2, 1, 10), (3, 2, 21), (4, 3, 30), (5, 1, 10), (7, 1, 10), (8, 1, 21), (10, 2, 16)])
+         [(21, 2, 15), (22, 1, 5), (23, 3, 25), (24, 1, 12), (26, 1, 11)])
 
 
 def test_distance_and_speed(t):
-    same(dv.customer_distance(t["order_lines"], t["deliveries"]),
-         [(101, 20.0), (102, 18.4), (103, 23.4), (104, 10.0), (105, 25.0)])
-    same(dv.delivery_time_spread(t["deliveries"]), [(30,)])
+    same(dv.customer_distance(t["order_lines"], t["deliveries"]), [(501, 8.5), (502, 7.255), (503, 3.5), (504, 4.0)])
+    same(dv.delivery_time_spread(t["deliveries"]), [(22,)])
     same(dv.delivery_speed(t["order_lines"], t["deliveries"]),
-         [(1, 1, 0.625, 1), (2, 1, 20 / 27, 1), (3, 1, 0.67, 2), (4, 2, 0.585, 3), (5, 3, 10 / 15, 1),
-          (7, 2, 1.0, 1), (8, 2, 1.56, 1), (10, 1, 1.0, 2)])
+         [(21, 1, 5 / 12, 2), (22, 2, 7.255 / 20, 1), (23, 1, 0.4, 3), (24, 2, 3.5 / 9, 1), (26, 2, 0.5, 1)])
+
+
+def test_driver_scorecard_and_kpis(t):
+    card = dv.driver_scorecard(t["drivers"], t["deliveries"]).collect()
+    assert sorted((r.driver_id, r.deliveries, r.delivered, str(r.total_km), r.mean_minutes) for r in card) == [
+        (1, 2, 2, "17.00", 21.0), (2, 3, 3, "14.76", 37 / 3), (3, 1, 0, "0.00", None)]
+    days = dv.daily_delivery_kpis(t["deliveries"]).collect()
+    assert sorted((r.pickup_date, r.pickups, r.drivers, str(r.total_km)) for r in days) == [
+        (D(2022, 5, 2), 2, 2, "12.26"), (D(2022, 5, 4), 1, 1, "12.00"), (D(2022, 5, 8), 2, 1, "7.50")]
+
+
+def test_large_and_long_distances_read(spark):
+    rows = [(1, 1, None, text, None, None) for text in ("9999999.999", "10000000", "12.345km", "far")]
+    bad = dv.unparsed_measures(seed.frame(spark, "deliveries", rows)).collect()
+    assert sorted(r.distance for r in bad) == ["10000000", "far"]
 
 
 def test_invariants(t):

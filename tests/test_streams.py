@@ -8,6 +8,7 @@ import tempfile
 
 from tests import seed
 from tests.compare import normalise
+from tiffin.jobs import streams as jobs
 from tiffin import schemas
 from tiffin.plans import loyalty
 from tiffin.streaming import queries as sq
@@ -23,9 +24,9 @@ def _write_batches(spark, folder, name, batches):
 def test_intake_restart_is_exactly_once(spark):
     inbox_dir, out = tempfile.mkdtemp(), tempfile.mkdtemp()
     # Made-up inbox lines: two good and one bad per file.
-    files = [[(str(i), "7", "1", None, None, "01-04-2021 13:23:46"),
-              (str(i), "7", "2", "", "1", "01-04-2021 13:23:46"),
-              ("x" + str(i), "7", "2", None, None, "01-04-2021 13:23:46")] for i in range(4)]
+    files = [[(str(i), "7", "1", None, None, "01-04-2021 14:05:06"),
+              (str(i), "7", "2", "", "1", "01-04-2021 14:05:06"),
+              ("x" + str(i), "7", "2", None, None, "01-04-2021 14:05:06")] for i in range(4)]
     for i, rows in enumerate(files[:2]):
         spark.createDataFrame(rows, schemas.ORDER_INBOX).coalesce(1).write.parquet(f"{inbox_dir}/f{i}")
 
@@ -156,3 +157,13 @@ def test_streamed_late_flags_match_the_batch_rule(spark):
     assert streamed == batch
     times = [None if m is None else base + dt.timedelta(minutes=m) for minutes in files for m in minutes]
     assert [streamed[i] for i in range(len(times))] == _late_by_brute_force(times, dt.timedelta(minutes=60))
+
+
+def test_registered_jobs_resume(spark, data_root, tmp_path):
+    source = spark.read.schema(schemas.ORDER_INBOX).parquet(f"{data_root}/sf0.001/order_inbox.parquet").limit(60).cache()
+    folder = str(tmp_path)
+    counts = []
+    for _ in range(2):
+        source.coalesce(1).write.mode("append").parquet(f"{folder}/order_inbox.parquet")
+        counts += [jobs.ingest_order_inbox(spark, folder).count(), jobs.ingest_order_inbox(spark, folder).count()]
+    assert counts[0] == counts[1] > 0 and counts[2] == counts[3] == 2 * counts[0]

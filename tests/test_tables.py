@@ -15,7 +15,7 @@ def test_rebuild_twice_gives_identical_tables(spark):
     first = {r.table_name: r.row_count for r in rebuild_tables(frames, "seed_ns", root).collect()}
     rows_before = sorted(spark.table("seed_ns.purchases").collect())
     second = {r.table_name: r.row_count for r in rebuild_tables(frames, "seed_ns", root).collect()}
-    assert first == second == {"purchases": 16, "products": 3, "members": 2}
+    assert first == second == {"purchases": 13, "products": 3, "members": 2}
     assert sorted(spark.table("seed_ns.purchases").collect()) == rows_before
     assert len(os.listdir(f"{root}/seed_ns/purchases")) == 2
 
@@ -33,4 +33,4 @@ def test_append_keeps_duplicates(spark):
     location = tempfile.mkdtemp() + "/lines"
     append_table(seed.frame(spark, "menu"), location)
     append_table(seed.frame(spark, "menu"), location)
-    assert spark.read.parquet(location).count() == 4
+    assert spark.read.parquet(location).count() == 6

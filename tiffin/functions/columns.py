@@ -66,14 +66,18 @@ def distance_text(c: ColumnOrName) -> Column:
     return F.trim(F.replace(F.lower(_col(c)), F.lit("km"), F.lit("")))
 
 
-def clean_distance(c: ColumnOrName) -> Column:
-    """Kilometres as ``decimal(9,2)`` from text such as '20km', ' 8km ', '23.4 km'.
+def exact_distance(c: ColumnOrName) -> Column:
+    """Kilometres from text such as '20km', ' 8km ', '23.4 km', to the last digit.
 
-    Anything else ('NaN', '', 'far', '7kms'), or a value of 10,000,000 or
-    more, gives NULL.
+    The type is ``decimal(38,18)``. Anything else ('NaN', '', 'far', '7kms') gives NULL.
     """
     text = distance_text(c)
-    return F.when(text.rlike(_DISTANCE_TEXT), text.try_cast("decimal(9,2)"))
+    return F.when(text.rlike(_DISTANCE_TEXT), text.try_cast("decimal(38,18)"))
+
+
+def clean_distance(c: ColumnOrName) -> Column:
+    """:func:`exact_distance` rounded to ``decimal(9,2)``; NULL from 10,000,000 on."""
+    return exact_distance(c).try_cast("decimal(9,2)")
 
 
 def duration_text(c: ColumnOrName) -> Column:

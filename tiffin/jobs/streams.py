@@ -2,9 +2,9 @@
 
 Each job streams one table of ``data_dir`` as if its files were arriving,
 processes everything available, stops, and returns the result read back from
-its sink. Sinks and checkpoints live in a fresh folder under the session's
-shared folder (``spark.checkpoint.dir``); rerunning against the same
-checkpoint resumes rather than repeats.
+its sink. Table and progress of a job stay in one folder per source under the
+session's shared folder (``spark.checkpoint.dir``), so a later call adds what
+has arrived since.
 """
 
 from __future__ import annotations
@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from tiffin.plans.sessions import order_sessions
 from tiffin.schemas import DELIVERIES, ORDER_INBOX, ORDER_LINES, PURCHASES
-from tiffin.session import scratch_path
+from tiffin.session import job_path
 from tiffin.sources.tables import load_table, stream_path
 from tiffin.streaming import queries as sq
 
 
-def _intake(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
-    root = scratch_path(spark, "intake")
+def _intake(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None) -> DataFrame:
+    root = job_path(spark, name, data_dir)
     inbox = sq.read_stream(spark, stream_path(data_dir, "order_inbox"), ORDER_INBOX,
                            max_files_per_trigger=max_files_per_trigger)
     sq.await_all(sq.start_order_intake(inbox, f"{root}/order_lines", f"{root}/quarantine",
@@ -35,16 +35,16 @@ def ingest_order_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     appended to the order-lines table. The checkpoint makes a stopped and
     restarted ingest append each inbox row exactly once.
     """
-    return _intake(spark, data_dir, None)
+    return _intake(spark, data_dir, "inbox_ingest", None)
 
 
 def stream_order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The continuous inbox intake, one arriving file per micro-batch."""
-    return _intake(spark, data_dir, 1)
+    return _intake(spark, data_dir, "inbox_intake", 1)
 
 
-def _running(spark: SparkSession, name: str, totals: DataFrame, keys: list[str]) -> DataFrame:
-    root = scratch_path(spark, name)
+def _running(spark: SparkSession, data_dir: str, name: str, totals: DataFrame, keys: list[str]) -> DataFrame:
+    root = job_path(spark, name, data_dir)
     sq.await_all([sq.start_running_totals(totals, f"{root}/changes", f"{root}/checkpoint")])
     return sq.current_totals(spark, f"{root}/changes", keys)
 
@@ -52,20 +52,20 @@ def _running(spark: SparkSession, name: str, totals: DataFrame, keys: list[str])
 def stream_units_by_hour_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running rolls per one-hour window of order time, late lines included."""
     lines = sq.read_stream(spark, stream_path(data_dir, "order_lines"), ORDER_LINES)
-    return _running(spark, "units_by_hour", sq.units_by_hour_window(lines), ["window_start"])
+    return _running(spark, data_dir, "units_by_hour", sq.units_by_hour_window(lines), ["window_start"])
 
 
 def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running list-price spend per customer as purchases stream in."""
     purchases = sq.read_stream(spark, stream_path(data_dir, "purchases"), PURCHASES)
     products = load_table(spark, data_dir, "products")
-    return _running(spark, "customer_spend", sq.customer_spend_totals(purchases, products), ["user_id"])
+    return _running(spark, data_dir, "customer_spend", sq.customer_spend_totals(purchases, products), ["user_id"])
 
 
 def stream_driver_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-driver delivery rows, successful rows and success percentage."""
     deliveries = sq.read_stream(spark, stream_path(data_dir, "deliveries"), DELIVERIES)
-    totals = _running(spark, "driver_success", sq.driver_success_totals(deliveries), ["driver_id"])
+    totals = _running(spark, data_dir, "driver_success", sq.driver_success_totals(deliveries), ["driver_id"])
     return sq.with_success_pct(totals)
 
 
@@ -76,7 +76,7 @@ def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     all landed lines, so a late line merges sessions just as it would in a
     batch run.
     """
-    root = scratch_path(spark, "sessions")
+    root = job_path(spark, "sessions", data_dir)
     lines = sq.read_stream(spark, stream_path(data_dir, "order_lines"), ORDER_LINES)
     timed = (lines.where(F.col("customer_id").isNotNull() & F.col("ordered_at").isNotNull())
              .select("customer_id", "order_id", "ordered_at"))
@@ -91,7 +91,7 @@ def stream_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     The lines are streamed and flagged batch by batch as they arrive; late
     lines are the ones left out of live counts.
     """
-    root = scratch_path(spark, "late_lines")
+    root = job_path(spark, "late_lines", data_dir)
     lines = sq.read_stream(spark, stream_path(data_dir, "order_lines"), ORDER_LINES)
     sq.await_all([sq.start_late_line_flagging(lines, f"{root}/flagged", f"{root}/checkpoint")])
     return sq.flagged_lines(spark, f"{root}/flagged")

@@ -1,7 +1,7 @@
 """Table jobs over a folder of tables: audits, inbox typing, rebuilds, clean writes.
 
-Jobs that write publish their output under the session's shared folder
-(``spark.checkpoint.dir``) and return the written rows read back.
+Jobs that write publish their output under the session's warehouse folder
+(``spark.sql.warehouse.dir``) and return the written rows read back.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin.jobs import on_tables
 from tiffin.plans import delivery, tables
 from tiffin.schemas import DELIVERY_TABLES, LOYALTY_TABLES
-from tiffin.session import shared_dir
 from tiffin.sources.tables import ensure_namespace, load_table, rebuild_tables, replace_table
 
 key_audit = on_tables(tables.key_audit)
@@ -25,7 +24,7 @@ DELIVERY_NAMESPACE = "tiffin_delivery"
 
 
 def _tables_root(spark: SparkSession) -> str:
-    return f"{shared_dir(spark)}/tiffin/tables"
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tiffin"
 
 
 def rebuild_loyalty_tables(spark: SparkSession, data_dir: str) -> DataFrame:

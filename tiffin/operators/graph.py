@@ -52,8 +52,7 @@ def _is_star_forest(e: DataFrame) -> bool:
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
-                         src: str = "src", dst: str = "dst", vertex: str = "id",
-                         max_rounds: int = 100) -> DataFrame:
+                         src: str = "src", dst: str = "dst", vertex: str = "id") -> DataFrame:
     """``id, component`` where component is the smallest id of the vertex's component.
 
     ``vertices`` (column ``vertex``) adds isolated vertices, which form their
@@ -62,12 +61,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     spark = edges.sparkSession
     shared_dir(spark)
     e = _oriented(edges, src, dst).checkpoint()
-    for _ in range(max_rounds):
+    while not _is_star_forest(e):
         e = _small_star(_large_star(e)).checkpoint()
-        if _is_star_forest(e):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     pointers = e.groupBy("u").agg(F.min("v").alias("component")).withColumnRenamed("u", "id")
     named = (edges.select(F.col(src).alias("id")).unionByName(edges.select(F.col(dst).alias("id"))))
     if vertices is not None:

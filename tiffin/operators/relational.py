@@ -25,7 +25,7 @@ def _join_back(df: DataFrame, keys: DataFrame, by: list[str], col: str, key_col:
     """Rows of ``df`` whose (by, col) matches a row of ``keys`` (NULL matches NULL)."""
     renamed = keys.select(*[F.col(b).alias(f"__k_{b}") for b in by], F.col(key_col).alias("__k_val"),
                           *[c for c in keys.columns if c not in by and c != key_col])
-    cond = [df[b] == renamed[f"__k_{b}"] for b in by] + [df[col].eqNullSafe(renamed["__k_val"])]
+    cond = [df[b].eqNullSafe(renamed[f"__k_{b}"]) for b in by] + [df[col].eqNullSafe(renamed["__k_val"])]
     out = df.join(renamed, cond, "inner")
     return out.drop(*[f"__k_{b}" for b in by], "__k_val")
 

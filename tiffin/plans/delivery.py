@@ -35,6 +35,7 @@ from tiffin.functions import (
     cancelled_substring,
     clean_blanks,
     clean_distance,
+    exact_distance,
     clean_duration,
     delivered_flag,
     folded,
@@ -58,6 +59,7 @@ _DELIVERED_IDS = ("SELECT order_id FROM deliveries WHERE "
                   + _LISTED_OK.format(c="cancellation"))
 _KM = ("CASE WHEN regexp_full_match(trim(replace(lower({c}), 'km', '')), '[0-9]+(\\.[0-9]+)?') "
        "THEN TRY_CAST(trim(replace(lower({c}), 'km', '')) AS DECIMAL(9,2)) END")
+_EXACT_KM = _KM.replace("DECIMAL(9,2)", "DECIMAL(38,18)")
 _MIN_TEXT = "trim(CASE WHEN lower({c}) LIKE '%min%' THEN split_part(lower({c}), 'm', 1) ELSE {c} END)"
 _MINUTES = ("CASE WHEN regexp_full_match(" + _MIN_TEXT + ", '[+-]?[0-9]+') "
             "THEN TRY_CAST(" + _MIN_TEXT + " AS BIGINT) END")
@@ -467,7 +469,7 @@ def customer_distance(order_lines: DataFrame, deliveries: DataFrame) -> DataFram
     The mean divides the summed km by the kept pairs that have an item.
     """
     picks = deliveries.where(F.col("picked_up_at").isNotNull()).select(
-        "order_id", "driver_id", "picked_up_at", clean_distance("distance").alias("km"))
+        "order_id", "driver_id", "picked_up_at", exact_distance("distance").alias("km"))
     pairs = order_lines.select("order_id", "customer_id", "item_id", "ordered_at").join(picks, "order_id")
 
     def key(name, col):
@@ -485,7 +487,7 @@ def customer_distance(order_lines: DataFrame, deliveries: DataFrame) -> DataFram
 
 CUSTOMER_DISTANCE_SQL = f"""
 WITH pairs AS (
-  SELECT l.order_id, l.customer_id, l.item_id, d.driver_id, {_KM.format(c='d.distance')} AS km,
+  SELECT l.order_id, l.customer_id, l.item_id, d.driver_id, {_EXACT_KM.format(c='d.distance')} AS km,
          {_WAIT.format(a='l.ordered_at', b='d.picked_up_at')} AS wait
   FROM order_lines l JOIN deliveries d ON l.order_id = d.order_id
   WHERE d.picked_up_at IS NOT NULL),
@@ -522,7 +524,7 @@ def delivery_speed(order_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     lines drop out, and a speed that cannot be computed is NULL.
     """
     counts = order_lines.groupBy("order_id").agg(F.count("item_id").alias("item_count"))
-    km, minutes = clean_distance("distance"), clean_duration("duration")
+    km, minutes = exact_distance("distance"), clean_duration("duration")
     speed = F.when(minutes != 0, km.cast("double") / minutes)
     return (deliveries.where(F.col("duration").isNotNull())
             .select("order_id", "driver_id", speed.alias("km_per_minute"))
@@ -535,7 +537,7 @@ WITH c AS (SELECT order_id, COUNT(item_id) AS item_count FROM order_lines GROUP
 SELECT d.order_id, d.driver_id,
        CASE WHEN m <> 0 THEN CAST(km AS DOUBLE) / m END AS km_per_minute,
        CAST(c.item_count AS BIGINT) AS item_count
-FROM (SELECT order_id, driver_id, {_KM.format(c='distance')} AS km,
+FROM (SELECT order_id, driver_id, {_EXACT_KM.format(c='distance')} AS km,
              {_MINUTES.format(c='duration')} AS m
       FROM deliveries WHERE duration IS NOT NULL) d
 JOIN c ON d.order_id = c.order_id
@@ -604,7 +606,7 @@ def unparsed_measures(deliveries: DataFrame) -> DataFrame:
 
     ``order_id, driver_id, distance, duration, bad_distance, bad_duration``.
     """
-    bad_distance = F.col("distance").isNotNull() & clean_distance("distance").isNull()
+    bad_distance = F.col("distance").isNotNull() & ~F.coalesce(exact_distance("distance") < 10_000_000, F.lit(False))
     bad_duration = F.col("duration").isNotNull() & clean_duration("duration").isNull()
     return (deliveries.select("order_id", "driver_id", "distance", "duration",
                               bad_distance.alias("bad_distance"), bad_duration.alias("bad_duration"))
@@ -614,7 +616,7 @@ def unparsed_measures(deliveries: DataFrame) -> DataFrame:
 UNPARSED_MEASURES_SQL = f"""
 SELECT * FROM (
   SELECT order_id, driver_id, distance, duration,
-         distance IS NOT NULL AND ({_KM.format(c='distance')}) IS NULL AS bad_distance,
+         distance IS NOT NULL AND NOT COALESCE(({_EXACT_KM.format(c='distance')}) < 10000000, FALSE) AS bad_distance,
          duration IS NOT NULL AND ({_MINUTES.format(c='duration')}) IS NULL AS bad_duration
   FROM deliveries)
 WHERE bad_distance OR bad_duration
@@ -680,7 +682,7 @@ def driver_scorecard(drivers: DataFrame, deliveries: DataFrame) -> DataFrame:
     stats = deliveries.groupBy("driver_id").agg(
         F.count(_one()).alias("deliveries"),
         F.count_if(delivered_flag("substring")).cast("bigint").alias("delivered"),
-        F.sum(clean_distance("distance")).alias("__km"),
+        F.sum(exact_distance("distance")).alias("__km"),
         F.avg(clean_duration("duration")).alias("mean_minutes"))
     zero = F.lit(0).cast("bigint")
     n, ok = F.coalesce("deliveries", zero), F.coalesce("delivered", zero)
@@ -695,7 +697,7 @@ DRIVER_SCORECARD_SQL = f"""
 WITH s AS (
   SELECT driver_id, COUNT(*) AS n,
          COUNT(*) FILTER (WHERE {_SUBSTRING_OK.format(c='cancellation')}) AS ok,
-         SUM({_KM.format(c='distance')}) AS km, AVG({_MINUTES.format(c='duration')}) AS mean_minutes
+         SUM({_EXACT_KM.format(c='distance')}) AS km, AVG({_MINUTES.format(c='duration')}) AS mean_minutes
   FROM deliveries GROUP BY driver_id)
 SELECT d.driver_id, d.registered_on, CAST(COALESCE(s.n, 0) AS BIGINT) AS deliveries,
        CAST(COALESCE(s.ok, 0) AS BIGINT) AS delivered,
@@ -712,7 +714,7 @@ def daily_delivery_kpis(deliveries: DataFrame) -> DataFrame:
             .groupBy(F.to_date("picked_up_at").alias("pickup_date"))
             .agg(F.count(_one()).alias("pickups"),
                  F.count_distinct("driver_id").cast("bigint").alias("drivers"),
-                 F.coalesce(F.sum(clean_distance("distance")), F.lit(0)).cast("decimal(18,2)")
+                 F.coalesce(F.sum(exact_distance("distance")), F.lit(0)).cast("decimal(18,2)")
                  .alias("total_km"),
                  F.avg(clean_duration("duration")).alias("mean_minutes")))
 
@@ -720,7 +722,7 @@ def daily_delivery_kpis(deliveries: DataFrame) -> DataFrame:
 DAILY_DELIVERY_KPIS_SQL = f"""
 SELECT CAST(picked_up_at AS DATE) AS pickup_date, CAST(COUNT(*) AS BIGINT) AS pickups,
        CAST(COUNT(DISTINCT driver_id) AS BIGINT) AS drivers,
-       CAST(COALESCE(SUM({_KM.format(c='distance')}), 0) AS DECIMAL(18,2)) AS total_km,
+       CAST(COALESCE(SUM({_EXACT_KM.format(c='distance')}), 0) AS DECIMAL(18,2)) AS total_km,
        CAST(AVG({_MINUTES.format(c='duration')}) AS DOUBLE) AS mean_minutes
 FROM deliveries WHERE picked_up_at IS NOT NULL GROUP BY 1
 """
@@ -884,7 +886,7 @@ def duration_per_km_fit(deliveries: DataFrame) -> DataFrame:
     built-in regression aggregates, which combine partial sums map-side.
     """
     rows = (deliveries.where(F.col("driver_id").isNotNull())
-            .select("driver_id", clean_distance("distance").cast("double").alias("km"),
+            .select("driver_id", exact_distance("distance").cast("double").alias("km"),
                     clean_duration("duration").cast("double").alias("minutes"))
             .where(F.col("km").isNotNull() & F.col("minutes").isNotNull()))
     fits = rows.groupBy("driver_id").agg(
@@ -898,7 +900,7 @@ def duration_per_km_fit(deliveries: DataFrame) -> DataFrame:
 DURATION_PER_KM_FIT_SQL = f"""
 SELECT driver_id, CAST(COUNT(*) AS BIGINT) AS n_rows,
        CAST(regr_slope(m, km) AS DOUBLE) AS slope, CAST(regr_intercept(m, km) AS DOUBLE) AS intercept
-FROM (SELECT driver_id, CAST({_KM.format(c='distance')} AS DOUBLE) AS km,
+FROM (SELECT driver_id, CAST({_EXACT_KM.format(c='distance')} AS DOUBLE) AS km,
              CAST({_MINUTES.format(c='duration')} AS DOUBLE) AS m
       FROM deliveries WHERE driver_id IS NOT NULL)
 WHERE km IS NOT NULL AND m IS NOT NULL

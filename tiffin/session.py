@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -57,3 +58,8 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique location under :func:`shared_dir` for one run's output."""
     return "/".join([shared_dir(spark), "tiffin", *parts, uuid.uuid4().hex])
+
+
+def job_path(spark: SparkSession, job: str, source: str) -> str:
+    """Where ``job`` keeps its table and progress for ``source``; the same on every call."""
+    return "/".join([shared_dir(spark), "tiffin", job, hashlib.sha256(source.encode()).hexdigest()[:16]])

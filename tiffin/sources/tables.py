@@ -76,7 +76,8 @@ def replace_table(df: DataFrame, name: str, root: str, partition_by=()) -> str:
     """Publish ``df`` as the new version of catalog table ``name``.
 
     The rows are written to a fresh folder under ``root``; then the table entry
-    is re-created as an external Parquet table on that folder. Earlier
+    is pointed at that folder, so readers see the old or the new version. Only
+    when columns change is the entry dropped and created anew. Earlier
     versions' files are left where they are. Refuses to replace a managed
     table, whose drop would delete data this library did not write.
     Returns the folder of the new version.
@@ -92,6 +93,10 @@ def replace_table(df: DataFrame, name: str, root: str, partition_by=()) -> str:
             F.col("col_name") == "Type").select("data_type").first()
         if kind is not None and kind[0].strip().upper() == "MANAGED":
             raise ValueError(f"{name} is a managed table; not replacing it")
+        if spark.table(name).dtypes == df.dtypes and not partition_by:
+            spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{version}'")
+            spark.catalog.refreshTable(name)
+            return version
         spark.sql(f"DROP TABLE {_quote(name)}")
     spark.catalog.createTable(name, path=version, source="parquet", schema=df.schema)
     return version
