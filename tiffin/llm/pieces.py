@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -221,29 +222,47 @@ class PieceCodec:
         return b"".join([self.plain[k] for k in ids]).decode("utf-8", "surrogatepass")[1:]
 
 
-def encode_pieces(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0,
-                  id_column: str = "doc_id", text_column: str = "text", keep_text: bool = False) -> DataFrame:
-    """``doc_id, pieces``: the piece ids of every whole text, an empty list for null.
+#: Rows encoded at once.
+BATCH_ROWS = 256
 
-    ``keep_text`` adds the text itself.
 
-    The id and the seed key the dropout, so rows equal in both are segmented alike.
-    """
+def _encoded(docs: DataFrame, model_file: str, dropout: float, seed: int, id_column: str, text_column: str,
+             check: bool) -> DataFrame:
     with open(model_file, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model.value, dropout, seed)
         for batch in batches:
-            for at in range(0, len(batch), 512):
-                part = batch.iloc[at:at + 512]
-                pieces = codec.encode_batch(part["text"].tolist(), part["key"].tolist())
-                found = pd.DataFrame({"doc_id": part["doc_id"].astype("Int64").to_numpy(), "pieces": pieces})
-                yield found.assign(text=part["text"].to_numpy()) if keep_text else found
+            for at in range(0, len(batch), BATCH_ROWS):
+                ids, texts, keys = batch.slice(at, BATCH_ROWS).columns
+                texts = texts.to_pylist()
+                pieces = codec.encode_batch(texts, keys.to_pylist())
+                ends = np.cumsum([0, *map(len, pieces)], dtype=np.int32)
+                found = {"doc_id": ids, "pieces": pa.ListArray.from_arrays(ends, np.concatenate(pieces))}
+                if check:
+                    found["lossless"] = pa.array([codec.decode(x.tolist()) == (text or "")
+                                                  for x, text in zip(pieces, texts, strict=True)])
+                yield pa.RecordBatch.from_pydict(found)
 
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"),
                        F.xxhash64(id_column).alias("key"))
-    return rows.mapInPandas(encode, "doc_id long, pieces array<int>" + ", text string" * keep_text)
+    return rows.mapInArrow(encode, "doc_id long, pieces array<int>" + ", lossless boolean" * check)
+
+
+def encode_pieces(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0,
+                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``doc_id, pieces``: the piece ids of every whole text, an empty list for null.
+
+    The id and the seed key the dropout, so rows equal in both are segmented alike.
+    """
+    return _encoded(docs, model_file, dropout, seed, id_column, text_column, check=False)
+
+
+def round_trip(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0,
+               id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """:func:`encode_pieces` with ``lossless``: whether the pieces decode to the text exactly."""
+    return _encoded(docs, model_file, dropout, seed, id_column, text_column, check=True)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -258,18 +277,3 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
             yield pd.Series([None if ids is None else codec.decode(ids.tolist()) for ids in pieces], dtype=object)
 
     return encoded.withColumn("text", decode("pieces"))
-
-
-def round_trip(docs: DataFrame, model_file: str, dropout: float, seed: int) -> DataFrame:
-    """``doc_id, pieces, lossless``: pieces of each text and whether they decode to it exactly."""
-    with open(model_file, "rb") as file:
-        model = docs.sparkSession.sparkContext.broadcast(file.read())
-
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = PieceCodec(model.value)
-        for batch in batches:
-            same = [codec.decode(ids) == (text or "") for ids, text in zip(batch["pieces"], batch["text"], strict=True)]
-            yield batch[["doc_id", "pieces"]].assign(lossless=same)
-
-    return encode_pieces(docs, model_file, dropout, seed, keep_text=True).mapInPandas(
-        check, "doc_id long, pieces array<int>, lossless boolean")
