@@ -9,13 +9,16 @@ it is asked for.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -34,6 +37,12 @@ HAS_CHECKSUMS = 0x80
 BATCH_CHARS = 1 << 20
 READ_BYTES = 8 << 20
 
+#: How byte-level BPE vocabularies split a text before merging.
+BYTE_LEVEL_SPLIT = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Words whose ids a task keeps.
+KEPT_WORDS = 1 << 19
+
 ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("check", "<u4")])
 FILES = "shard int, path string, documents long, tokens long"
 
@@ -88,6 +97,40 @@ def read_frames(source, wanted: set[int] | None = None) -> Iterator[tuple[int |
         yield None if ids[k] == -(1 << 63) else int(ids[k]), int(before[k]) // 4, np.frombuffer(plain, "<u4")
 
 
+class TextEncoder:
+    """Ids of whole texts by the tokenizers library, without special tokens.
+
+    Byte-level BPE merges within words only, so there each new word is encoded once and its
+    ids are kept for later texts. Other tokenizers get whole texts.
+    """
+
+    def __init__(self, vocabulary: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        parts = json.loads(vocabulary)
+        split = parts.get("pre_tokenizer") or {}
+        self.by_word = (split.get("type") == "ByteLevel" and not split.get("add_prefix_space")
+                        and split.get("use_regex", True) and not parts.get("normalizer"))
+        self.known: dict[str, list[int]] = {}
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Ids of each text."""
+        if not self.by_word:
+            return self._ids(texts)
+        split = [BYTE_LEVEL_SPLIT.findall(text) for text in texts]
+        if len(self.known) > KEPT_WORDS:
+            self.known = {}
+        new = list(set(chain.from_iterable(split)).difference(self.known))
+        self.known.update(zip(new, self._ids(new), strict=True))
+        return [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
                       id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Encode ``docs`` into token files under ``folder``, in ascending order of id; list the files.
@@ -99,7 +142,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     with open(tokenizer_file, encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    def encoded(batches, tokenizer):
+    def encoded(batches, encoder):
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), batch.column(1)
             at = 0
@@ -108,20 +151,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                 while at + len(part) < len(ids) and chars < BATCH_CHARS:
                     part.append(texts[at + len(part)].as_py() or "")
                     chars += len(part[-1])
-                for k, tokens in enumerate(tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                    yield ids[at + k], np.array([*tokens.ids, end_id], np.uint32)
+                for k, tokens in enumerate(encoder.encode(part)):
+                    yield ids[at + k], np.array([*tokens, end_id], np.uint32)
                 at += len(part)
 
     def write(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         shard = TaskContext.get().partitionId()
         uri, system, path = new_file(folder, f"shard-{shard:06d}")
         with system.open_output_stream(path) as out:
-            documents, tokens = write_frames(out, encoded(batches, tokenizer))
+            documents, tokens = write_frames(out, encoded(batches, TextEncoder(vocabulary.value)))
         yield pa.RecordBatch.from_pylist([{"shard": shard, "path": uri, "documents": documents, "tokens": tokens}],
                                          pa.schema([("shard", pa.int32()), ("path", pa.string()),
                                                     ("documents", pa.int64()), ("tokens", pa.int64())]))
