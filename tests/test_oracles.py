@@ -22,6 +22,7 @@ CASES = (_pairs(loyalty_jobs, loyalty) + _pairs(delivery_jobs, delivery)
          + _pairs(table_jobs, tables) + _pairs(table_jobs, table_jobs)
          + [("clean_deliveries", table_jobs.clean_deliveries, delivery.CLEAN_DELIVERIES_SQL),
             ("clean_order_lines", table_jobs.clean_order_lines, delivery.CLEAN_ORDER_LINES_SQL),
+            ("order_summary", table_jobs.order_summary, delivery.ORDER_SUMMARY_SQL),
             ("ingest_order_inbox", stream_jobs.ingest_order_inbox, tables.INBOX_ACCEPTED_SQL),
             ("stream_customer_spend", stream_jobs.stream_customer_spend, loyalty.CUSTOMER_SPEND_SQL),
             ("stream_units_by_hour_window", stream_jobs.stream_units_by_hour_window,

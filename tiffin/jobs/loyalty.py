@@ -26,3 +26,4 @@ member_spend_before_after = on_tables(loyalty.member_spend_before_after)
 product_revenue = on_tables(loyalty.product_revenue)
 longest_visit_streak = on_tables(loyalty.longest_visit_streak)
 membership_lag = on_tables(loyalty.membership_lag)
+signup_retention = on_tables(loyalty.signup_retention)

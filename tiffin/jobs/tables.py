@@ -58,6 +58,13 @@ def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, cleaned, "clean_order_lines")
 
 
+def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the order table (replacing any earlier version) and read it back."""
+    summary = delivery.order_summary(load_table(spark, data_dir, "order_lines"),
+                                     load_table(spark, data_dir, "deliveries"))
+    return _publish(spark, summary, "order_summary")
+
+
 REBUILD_LOYALTY_TABLES_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM {name}"
     for name in LOYALTY_TABLES)

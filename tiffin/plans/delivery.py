@@ -906,3 +906,38 @@ FROM (SELECT driver_id, CAST({_EXACT_KM.format(c='distance')} AS DOUBLE) AS km,
 WHERE km IS NOT NULL AND m IS NOT NULL
 GROUP BY driver_id HAVING COUNT(*) >= 2 AND MIN(km) < MAX(km)
 """
+
+
+def order_summary(order_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """One row per order: customer, size, changes, outcome and wait for the pickup.
+
+    Lines and deliveries are each reduced to one row per order before they are joined,
+    so an order with several deliveries rows still counts each roll once.
+    """
+    orders = order_lines.groupBy("order_id").agg(
+        F.min("customer_id").alias("customer_id"), F.min("ordered_at").alias("ordered_at"),
+        F.count(_one()).alias("units"), F.count_if(changed_flag()).alias("changed_units"))
+    outcomes = deliveries.groupBy("order_id").agg(
+        F.count(_one()).alias("delivery_rows"), F.bool_or(delivered_flag("listed")).alias("delivered"),
+        F.min("picked_up_at").alias("picked_up_at"))
+    return orders.join(outcomes, "order_id", "left").select(
+        "order_id", "customer_id", "ordered_at", "units", "changed_units",
+        F.coalesce("delivery_rows", F.lit(0).cast("bigint")).alias("delivery_rows"),
+        F.coalesce("delivered", F.lit(False)).alias("delivered"), "picked_up_at",
+        minutes_between("ordered_at", "picked_up_at").cast("bigint").alias("wait_minutes"))
+
+
+ORDER_SUMMARY_SQL = f"""
+WITH o AS (
+  SELECT order_id, MIN(customer_id) AS customer_id, MIN(ordered_at) AS ordered_at, COUNT(*) AS units,
+         COUNT(*) FILTER (WHERE NOT ({_BLANK_EXCL.format(c="exclusions")}
+                                     AND {_BLANK_EXTRA.format(c="extras")})) AS changed_units
+  FROM order_lines GROUP BY order_id),
+d AS (
+  SELECT order_id, COUNT(*) AS delivery_rows, bool_or({_LISTED_OK.format(c="cancellation")}) AS delivered,
+         MIN(picked_up_at) AS picked_up_at
+  FROM deliveries GROUP BY order_id)
+SELECT o.*, COALESCE(delivery_rows, 0) AS delivery_rows, COALESCE(delivered, false) AS delivered, picked_up_at,
+       {_WAIT.format(a="ordered_at", b="picked_up_at")} AS wait_minutes
+FROM o LEFT JOIN d ON o.order_id = d.order_id
+"""

@@ -635,3 +635,39 @@ FROM members m
 LEFT JOIN app_users u ON m.user_id = u.user_id
 LEFT JOIN firsts f ON m.user_id = f.user_id
 """
+
+
+def signup_retention(app_users: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Share of each sign-up month's users who buy in each month from then on.
+
+    ``cohort_month, months_since, cohort_users, active_users, retention``. Purchases
+    are reduced to one row per customer and month before they meet the users, so a
+    customer with many purchases brings few rows to the join.
+    """
+    users = (app_users.where(F.col("signup_date").isNotNull())
+             .select("user_id", F.trunc("signup_date", "month").alias("cohort_month")))
+    months = (purchases.where(F.col("purchase_date").isNotNull())
+              .select("user_id", F.trunc("purchase_date", "month").alias("month")).distinct())
+    since = F.months_between("month", "cohort_month").cast("int")
+    active = (months.join(users, "user_id").where(F.col("month") >= F.col("cohort_month"))
+              .groupBy("cohort_month", since.alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    sizes = users.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_users"))
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "cohort_users", "active_users",
+        (F.col("active_users") / F.col("cohort_users")).alias("retention"))
+
+
+SIGNUP_RETENTION_SQL = """
+WITH users AS (
+  SELECT user_id, date_trunc('month', signup_date) AS cohort_month,
+         COUNT(*) OVER (PARTITION BY date_trunc('month', signup_date)) AS cohort_users
+  FROM app_users WHERE signup_date IS NOT NULL)
+SELECT CAST(cohort_month AS DATE) AS cohort_month,
+       CAST(date_diff('month', cohort_month, date_trunc('month', purchase_date)) AS INT) AS months_since,
+       cohort_users, COUNT(DISTINCT p.user_id) AS active_users,
+       COUNT(DISTINCT p.user_id) / cohort_users AS retention
+FROM users u JOIN purchases p ON u.user_id = p.user_id
+WHERE date_trunc('month', purchase_date) >= cohort_month
+GROUP BY 1, 2, 3
+"""
