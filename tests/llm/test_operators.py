@@ -277,6 +277,22 @@ def test_near_duplicates(table):
     assert all(min(x) == k for k, x in found.items())
 
 
+def test_similar_texts_of_unlike_signatures_are_linked(table):
+    draw = random.Random(7670)  # the signatures of the first two texts agree in 86 of 128 slots only
+    word = lambda: f"w{draw.randrange(10**6)}"
+    base = [word() for _ in range(200)]
+
+    def edited(words, places):
+        return [word() if k in places else x for k, x in enumerate(words)]
+
+    first, center = edited(base, (20, 60, 100, 140)), edited(base, (180,))
+    texts = [" ".join(x) for x in (first, base, center, *(edited(center, (k,)) for k in (185, 190, 195)))]
+    alike = [near.probability_jaccard(near.weighted_shingles(texts[0]), near.weighted_shingles(x)) >= 0.8 for x in texts[1:]]
+    assert alike == [True, False, False, False, False]  # one link only, and not to the central text
+    found = near.find_near_duplicates(table("doc_id long, text string", list(enumerate(texts))))
+    assert rows(found, "doc_id", "class_id") == [(k, 0) for k in range(6)]
+
+
 def test_near_duplicates_of_odd_rows(table):
     assert near.find_near_duplicates(table(DOCS, ODD)).count() == len(ODD)
     kept = near.drop_near_duplicates(table(DOCS, ODD))

@@ -34,8 +34,6 @@ BANDS = SLOTS // BAND_SLOTS
 BLOCK = 1024
 #: Shingles whose arrivals are worked on at once.
 BATCH_SHINGLES = 1 << 18
-#: Standard errors of a signature's estimate that a candidate may lie below the threshold.
-MARGIN = 3.0
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -95,24 +93,26 @@ class _Similarities:
         self.owner = np.repeat(np.arange(len(shingled)), [len(x) for x, _ in shingled])[order]
         self.totals = np.array([w.sum() for _, w in shingled])
 
-    def to_one(self, k: int, others: np.ndarray) -> np.ndarray:
-        """Similarity of text ``k`` to each of ``others``."""
+    def alike(self, k: int, others: np.ndarray, threshold: float) -> np.ndarray:
+        """Whether text ``k`` has at least ``threshold`` similarity to each of ``others``."""
         if not len(others):
-            return np.empty(0)
+            return np.empty(0, bool)
         shingles, weights = self.shingled[k]
         starts, ends = (np.searchsorted(self.every, shingles, side) for side in ("left", "right"))
         lengths = ends - starts
         at = np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
-        weights = np.repeat(weights, lengths)
-        shared, unequal = (np.bincount(self.owner[at], x, len(self.totals))[others] for x in (weights, weights != self.weights[at]))
-        found = shared / (self.totals[k] + self.totals[others] - shared)
+        weights, owner, other_weights = np.repeat(weights, lengths), self.owner[at], self.weights[at]
+        # No similarity exceeds what the shared shingles make up of either text.
+        most = np.minimum(weights / self.totals[k], other_weights / self.totals[owner])
+        shared, unequal, most = (np.bincount(owner, x, len(self.totals))[others] for x in (weights, weights != other_weights, most))
+        found = shared / (self.totals[k] + self.totals[others] - shared) >= threshold
         for x in np.flatnonzero(unequal):  # the short form holds if shared shingles weigh the same in both
-            found[x] = probability_jaccard(self.shingled[k], self.shingled[others[x]])
+            found[x] = most[x] >= threshold - 1e-9 and probability_jaccard(self.shingled[k], self.shingled[others[x]]) >= threshold
         return found
 
 
 def sketch_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id, content, sketch, bands``; ``content`` is null for a text without words."""
+    """``id, content, bands``; ``content`` is null for a text without words."""
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids, texts, at = batch["id"].astype("Int64"), batch["text"].tolist(), 0
@@ -129,12 +129,11 @@ def sketch_documents(docs: DataFrame, id_column: str = "doc_id", text_column: st
                 bands = np.zeros((len(found), BANDS), np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
                 for k in range(BAND_SLOTS):
                     bands = mix(bands * _STEP + held[:, k::BAND_SLOTS])
-                small = (held >> np.uint64(56)).astype(np.uint8)
                 yield pd.DataFrame({"id": ids[start:at].to_numpy(), "content": content,
-                                    "sketch": [x.tobytes() for x in small], "bands": list(bands.view(np.int64))})
+                                    "bands": list(bands.view(np.int64))})
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInPandas(sketch, "id long, content binary, sketch binary, bands array<long>")
+    return rows.mapInPandas(sketch, "id long, content binary, bands array<long>")
 
 
 def _central_links(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -157,10 +156,9 @@ def _other_links(members: DataFrame, linked: DataFrame, sketched: DataFrame, tex
     """Links within a band between texts of which one isn't like the central text.
 
     Members are dealt to blocks; each pair of blocks of a band is one group of bounded size. A
-    pair is looked at in the first band that it shares, if the signatures agree enough, and
-    unless earlier links of the group connect it. So a group reports fewer links than members.
+    pair is compared in the first band that it shares, unless earlier links of the group
+    connect it. So a group reports fewer links than members.
     """
-    least = SLOTS * threshold - MARGIN * (SLOTS * threshold * (1 - threshold)) ** 0.5
     known = linked.select(F.col("a").alias("id"), F.col("b").alias("center"), F.lit(True).alias("like"))
     apart = members.where("id != center").join(known, ["id", "center"], "left").withColumn("like", F.col("like").isNotNull())
     open_bands = apart.groupBy("band").agg(F.count("*").alias("n"), F.sum((~F.col("like")).cast("int")).alias("unlike"))
@@ -170,18 +168,16 @@ def _other_links(members: DataFrame, linked: DataFrame, sketched: DataFrame, tex
             .select("id", "band", "like", "block", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
             .select("id", "band", "like", "block", F.least("block", "other").alias("low"),
                     F.greatest("block", "other").alias("high"))
-            .join(sketched.select("id", "sketch", "bands"), "id").join(texts, "id"))
+            .join(sketched.select("id", "bands"), "id").join(texts, "id"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        sketches = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(-1, SLOTS)
         bands, band = np.stack(group["bands"].to_list()), group["band"].iat[0]
         ids, like, block = (group[x].to_numpy() for x in ("id", "like", "block"))
         across, found = group["low"].iat[0] != group["high"].iat[0], []
         joined = np.where(like, -1, np.arange(len(ids)))  # all that are like the center are connected
         candidates = {}
         for k in np.flatnonzero(~like):
-            agree = (sketches == sketches[k]).sum(axis=1)
-            near = np.flatnonzero((agree >= least) & (like | (ids < ids[k])) & ((block != block[k]) | (not across)))
+            near = np.flatnonzero((like | (ids < ids[k])) & ((block != block[k]) | (not across)))
             first = bands[k][(bands[near] == bands[k]).argmax(axis=1)]
             if (first == band).any():
                 candidates[k] = near[first == band]
@@ -189,7 +185,7 @@ def _other_links(members: DataFrame, linked: DataFrame, sketched: DataFrame, tex
         similar = _Similarities([weighted_shingles(group["text"].iat[k]) for k in wanted]) if len(wanted) else None
         for k, near in candidates.items():
             near = near[joined[near] != joined[k]]
-            alike = similar.to_one(np.searchsorted(wanted, k), np.searchsorted(wanted, near)) >= threshold - 1e-9
+            alike = similar.alike(np.searchsorted(wanted, k), np.searchsorted(wanted, near), threshold - 1e-9)
             for other in near[alike]:
                 if joined[other] != joined[k]:
                     found.append((ids[k], ids[other]))
@@ -209,7 +205,7 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, id_column: str
     """
     sketched = saved(sketch_documents(docs, id_column, text_column), "sketches")
     nodes = sketched.where("content IS NOT NULL").groupBy("content").agg(F.min("id").alias("node"))
-    kept = saved(sketched.select("id", "content", "sketch", "bands").join(
+    kept = saved(sketched.select("id", "content", "bands").join(
         nodes.select(F.col("node").alias("id"), F.col("content")), ["id", "content"], "left_semi"), "nodes")
 
     members = kept.select("id", F.explode("bands").alias("band")).distinct()
