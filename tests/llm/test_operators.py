@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tiffin.llm import contamination, exact, language, near, pieces, repeats, resampling, sharding, tokens, warc
+from tiffin.llm import contamination, exact, language, near, pieces, repeats, resampling, sharding, tokens, warc, words
 from tiffin.session import scratch_path
 
 DOCS = "doc_id long, text string, lang string, digest string, path string"
@@ -171,6 +171,22 @@ def test_contained_items(spark, data_root, documents):
     assert want and set(rows(found, "doc_id", "item_id")) == {x for x in want}
 
 
+def test_words_of_all_scripts():
+    same = [("“One”\u00a0two—three…", "one two three"), ("今日は、良い天気", "今 日 は 良 い 天 気"), ("ที่นี่", "ที่ นี่"), ("漢abc字", "漢 abc 字"),
+            ("\U00020000\U00020001", "\U00020000 \U00020001"), ("€5 Ünï हिन्दी", "5 ünï हिन्दी")]
+    for text, spaced in same:
+        found = words.folded_words(text)
+        assert found.tolist() == [words.folded_words(x)[0] for x in spaced.split()]
+    assert len(words.folded_words("が" * 300_000)) == 300_000
+
+
+def test_contained_items_without_spaces(table):
+    item = "水は百度で沸騰します"  # made up
+    docs = table(DOCS, [(1, f"問題：{item}。答えは次の頁。", "ja", "", ""), (2, "水は零度で凍ります。", "ja", "", "")])
+    found = contamination.find_contained_items(docs, table("item_id long, text string", [(7, item)]))
+    assert rows(found, "doc_id", "item_id") == [(1, 7)]
+
+
 def test_contained_items_far_apart_in_a_long_text(table):
     words = [f"w{k}" for k in range(60)]
     filler = " ".join(f"f{k}" for k in range(30_000))
