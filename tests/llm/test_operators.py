@@ -343,6 +343,15 @@ def test_resampling_prefers_texts_like_the_target(spark, data_root, table):
     assert resampling.resample_like_labelled(table(DOCS, []), labels.limit(0)).count() == 0
 
 
+def test_weights_are_ratios_of_the_models(table):
+    ratios = np.random.default_rng(2).normal(size=resampling.BUCKETS)
+    texts = [" ".join(f"w{k * j}" for j in range(k % 90 + 1)) for k in range(2000)]
+    found = resampling.weigh(table("doc_id long, text string", list(enumerate(texts))), ratios).collect()
+    assert all(r.log_weight == pytest.approx(ratios[resampling.features(texts[r.doc_id])].sum()) for r in found)
+    noise = [r.draw - r.log_weight for r in found]  # standard Gumbel
+    assert np.mean(noise) == pytest.approx(0.577, abs=0.12) and np.std(noise) == pytest.approx(1.283, abs=0.15)
+
+
 def test_kth_largest(table):
     values = [random.Random(k).choice([k / 7, 3.0, -1e9]) for k in range(400)] + [None] * 5
     df = table("draw double", [(x,) for x in values])

@@ -2,7 +2,7 @@
 
 Two generative models are counted over hashed words, word pairs and punctuation: one over target texts
 (known to be good), one over the whole raw corpus. A document's log-weight sums the log-ratio
-of the two over its features, scaled by length. Gumbel noise, drawn from a keyed hash of the document,
+of the two over its features. Gumbel noise, drawn from a keyed hash of the document,
 is added, and the top k documents are selected: a sample without replacement in proportion
 to the weights, which repeats exactly with the same seed.
 """
@@ -57,26 +57,25 @@ def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
 
 
 def weigh(docs: DataFrame, ratios: np.ndarray, id_column: str = "doc_id", text_column: str = "text",
-          sharpness: float = 5.0, seed: int = 1) -> DataFrame:
+          seed: int = 1) -> DataFrame:
     """``doc_id, log_weight, draw`` per document.
 
-    ``log_weight`` is the sum of the log-ratios over the text's features, divided by the
-    square root of their number, so that chance differences don't grow with a text's length;
-    it is null for a text without features. ``draw`` is ``sharpness * log_weight`` plus
-    Gumbel noise.
+    ``log_weight`` is the sum of the log-ratios over the text's features: how much likelier
+    the target's model makes the text than the raw one. It is null for a text without
+    features. ``draw`` is ``log_weight`` plus Gumbel noise.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
 
     @F.pandas_udf("double")
     def weight(texts: pd.Series) -> pd.Series:
         found = (features(text) for text in texts)
-        return pd.Series([shared.value[x].sum() / len(x) ** 0.5 if len(x) else None for x in found], dtype=float)
+        return pd.Series([shared.value[x].sum() if len(x) else None for x in found], dtype=float)
 
     rows = docs.select(F.col(id_column).alias("doc_id"), weight(F.col(text_column)).alias("log_weight"),
                        F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column)).alias("_key"))
     rows = rows.withColumn("log_weight", F.when(~F.isnan("log_weight"), F.col("log_weight")))
     uniform = (F.shiftrightunsigned("_key", 11).cast("double") + 0.5) / float(1 << 53)
-    return rows.select("doc_id", "log_weight", (F.col("log_weight") * sharpness - F.log(-F.log(uniform))).alias("draw"))
+    return rows.select("doc_id", "log_weight", (F.col("log_weight") - F.log(-F.log(uniform))).alias("draw"))
 
 
 def kth_largest(rows: DataFrame, column: str, k: int) -> float | None:
