@@ -1,15 +1,15 @@
-"""Removing passages that repeat across documents, with prefix-partitioned suffix trees.
+"""Removing passages that repeat across documents, by hashes of windows of fixed length.
 
-A window is LENGTH consecutive words. Each window starts a suffix of its document; in the tree
-of all suffixes, a node LENGTH words deep with suffixes of several documents is a repeat.
+A window is LENGTH consecutive words. A longer repeat is made up of repeated windows, so these
+are all that is looked for. Equal windows form a node; one with several documents is a repeat.
 
 1. Every window is named by the smallest hash of the shorter word runs within it. Equal
    windows have equal names, so only windows whose name occurs in two documents can repeat.
    The others, which are nearly all, take no part in what follows.
-2. The suffixes left are dealt by range of (first words, whole window, document). Ranges are
-   prefixes of whatever length gives tasks of equal size, so a passage that a third of all
-   documents share is spread as well. Within its range, a task meets the suffixes in the
-   order of the tree's leaves and holds one node at a time.
+2. The windows left are dealt by range of (hash of the first words, hash of the window,
+   document). Ranges give tasks of equal size, so a passage that a third of all documents
+   share is spread as well. Within its range, a task meets the windows node by node and
+   holds one node at a time.
 3. A node that reaches over the edge of a range takes its first document from the task before.
 """
 
