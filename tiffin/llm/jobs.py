@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm import (contamination, exact, language, near, pieces, repeats, resampling, sharding, tokens, warc)
+from tiffin.llm import (alignment, contamination, exact, language, near, pieces, repeats, resampling, sharding, tokens,
+                        vectors, warc)
 from tiffin.session import scratch_path
 
 #: Id that ends a document in token files.
@@ -83,3 +84,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages that an earlier one has."""
     found = repeats.remove_repeats(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of each embedding with those that point nearly the same way, and its component."""
+    return vectors.link_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document."""
+    found = alignment.align_tokens(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"),
+                                   _tokenizer("piece_bpe_32k.model"), digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
