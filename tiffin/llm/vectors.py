@@ -6,9 +6,10 @@ with the distance between it and what the codes say. A query reads its distances
 vectors off a table, and those that may be close enough are compared exactly.
 
 How many lists a query visits isn't fixed. Of two vectors in different lists, at least one
-lies within half their distance of the plane between the lists' centroids. So each vector
-visits all lists whose plane is that near, and none is missed by it. The same holds for the codes:
-a table distance is wrong by no more than the stored distance.
+lies within half their distance of the plane between the lists' centroids. So no link is
+missed if each vector visits all lists whose plane is that near. Vectors far from their
+centroid may leave out planes that a step in a random direction hardly ever reaches. The codes lose
+nothing: a table distance is wrong by no more than the stored distance.
 
 Near the centroid of a list, all vectors are linked with each other, by the triangle
 inequality. They are counted, not compared, so that a large group of near copies costs no
@@ -78,15 +79,16 @@ class Index:
         between = np.sqrt(_squares(self.centres, self.centres))
         np.fill_diagonal(between, np.inf)
         self.between = np.maximum(between, SLACK)
-        #: Of a step as long as the reach, half the part that crosses a plane.
-        self.near = reach / 2 * min(1.0, DEVIATIONS / np.sqrt(sample.shape[1])) + SLACK
+        #: The share of a step in a random direction that crosses a plane.
+        self.crossing = min(1.0, DEVIATIONS / np.sqrt(sample.shape[1]))
 
     def place(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         """The list of each point, its distance to the centroid, and the other lists that it visits."""
         squares = _squares(points, self.centres)
         own = np.argmin(squares, 1)
         least = squares[np.arange(len(points)), own]
-        visits = (squares - least[:, None]) / (2 * self.between[own]) <= self.near
+        near = self.reach / 2 * np.where(least <= (2 * self.reach + SLACK) ** 2, 1, self.crossing) + SLACK
+        visits = (squares - least[:, None]) / (2 * self.between[own]) <= near[:, None]
         visits[np.arange(len(points)), own] = False
         return own, np.sqrt(least), [np.flatnonzero(row) for row in visits]
 
@@ -138,9 +140,9 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.95, id_column: str
     do vectors of different lengths with each other. Rows with equal vectors are linked, also
     if their ids are equal or null; a null id is reached only where there is no other. Other columns are ignored.
 
-    Links with vectors in another list can be missed if the step between the two is mostly
-    across the plane between the lists: by less than 1 in 10,000 if its direction is random. None is missed
-    in fewer than 17 dimensions, or between vectors under half the largest distance in 64.
+    A link can be missed only between different lists, if both vectors are further from their
+    centroids than linked vectors can be from each other, and the step between them is mostly
+    across the plane between the lists. Fewer than 1 in 10,000 random steps are; in 16 or fewer dimensions none is missed.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(id_column).alias("vec_id"), F.col(vector_column).cast("array<double>").alias("vector"))
