@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLE_NAMES = ["app_users", "members", "purchases", "products", "point_rules", "order_lines",
+TABLE_NAMES = ["newcomers", "newcomer_purchases", "order_feed", "dispatches", "app_users", "members", "purchases", "products", "point_rules", "order_lines",
                "deliveries", "order_inbox", "menu", "drivers", "ingredients", "recipes",
                "lineitem", "orders", "part"]
 

@@ -7,9 +7,9 @@ import pytest
 from tests.compare import assert_same
 from tiffin.jobs import delivery as delivery_jobs
 from tiffin.jobs import loyalty as loyalty_jobs
-from tiffin.jobs import streams as stream_jobs
+from tiffin.jobs import standing, streams as stream_jobs
 from tiffin.jobs import tables as table_jobs
-from tiffin.plans import delivery, loyalty, sessions, tables
+from tiffin.plans import delivery, lateness, loyalty, points, sessions, tables
 from tiffin.streaming import queries as stream_queries
 
 
@@ -29,7 +29,10 @@ CASES = (_pairs(loyalty_jobs, loyalty) + _pairs(delivery_jobs, delivery)
              stream_queries.UNITS_BY_HOUR_WINDOW_SQL),
             ("stream_driver_success", stream_jobs.stream_driver_success,
              stream_queries.DRIVER_SUCCESS_TOTALS_SQL),
-            ("stream_order_sessions", stream_jobs.stream_order_sessions, sessions.ORDER_SESSIONS_SQL)])
+            ("stream_order_sessions", stream_jobs.stream_order_sessions, sessions.ORDER_SESSIONS_SQL),
+            ("stream_live_units_by_hour", stream_jobs.stream_live_units_by_hour, lateness.LIVE_UNITS_BY_HOUR_SQL),
+            ("append_newcomer_purchases", standing.append_newcomer_purchases, loyalty.APPEND_NEWCOMER_PURCHASES_SQL),
+            ("update_points_ledger", standing.update_points_ledger, points.UPDATE_POINTS_LEDGER_SQL)])
 
 
 def test_cases_cover_the_analyses():

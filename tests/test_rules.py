@@ -173,3 +173,13 @@ def test_ranks_keep_rows_whose_group_is_null(spark):
     df = spark.createDataFrame([(None, 1), (None, 2), (5, 3)], "g int, x int")
     assert sorted((r.x, r.rnk) for r in rank_within(df, "g", "x").collect()) == [(1, 1), (2, 2), (3, 1)]
     assert sorted(r.x for r in rows_at_extreme(df, "g", "x").collect()) == [1, 3]
+
+
+def test_numbers_too_large_for_a_total_give_null(spark):
+    # Made-up deliveries with a distance and durations far beyond any real one.
+    rows = [(1, 1, dt.datetime(2022, 1, 1), "99999999999999999km", "9223372036854775807", None),
+            (2, 1, dt.datetime(2022, 1, 1), "5km", "-9223372036854775807", None)]
+    deliveries = seed.frame(spark, "deliveries", rows)
+    assert dv.delivery_time_spread(deliveries).first()[0] is None
+    assert dv.driver_scorecard(seed.frame(spark, "drivers"), deliveries).where("driver_id = 1").first().total_km is None
+    assert dv.daily_delivery_kpis(deliveries).first().total_km is None

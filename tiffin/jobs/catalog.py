@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import inspect
 
-from tiffin.jobs import Job, delivery, estimates, loyalty, streams, tables
+from tiffin.jobs import Job, delivery, estimates, loyalty, standing, streams, tables
 
-_MODULES = (loyalty, delivery, tables, estimates, streams)
+_MODULES = (loyalty, delivery, tables, estimates, standing, streams)
 
 
 def _is_job(value) -> bool:

@@ -1,7 +1,7 @@
 """Delivery jobs over a folder of tables; see :mod:`tiffin.plans.delivery`."""
 
 from tiffin.jobs import on_tables
-from tiffin.plans import delivery
+from tiffin.plans import combinations, delivery
 
 items_ordered = on_tables(delivery.items_ordered)
 ordering_customers = on_tables(delivery.ordering_customers)
@@ -35,3 +35,4 @@ customer_delivery_profile = on_tables(delivery.customer_delivery_profile)
 item_delivery_rate = on_tables(delivery.item_delivery_rate)
 ingredient_demand = on_tables(delivery.ingredient_demand)
 duration_per_km_fit = on_tables(delivery.duration_per_km_fit)
+roll_combinations = on_tables(combinations.roll_combinations)

@@ -506,9 +506,9 @@ FROM kept GROUP BY customer_id
 # --- Distances, durations and statuses --------------------------------------
 
 def delivery_time_spread(deliveries: DataFrame) -> DataFrame:
-    """Longest minus shortest readable duration in minutes: ``spread_minutes``."""
+    """Longest minus shortest readable duration in minutes: ``spread_minutes``; NULL beyond bigint."""
     minutes = clean_duration("duration")
-    return deliveries.agg((F.max(minutes) - F.min(minutes)).alias("spread_minutes"))
+    return deliveries.agg(F.try_subtract(F.max(minutes), F.min(minutes)).alias("spread_minutes"))
 
 
 DELIVERY_TIME_SPREAD_SQL = f"""
@@ -673,6 +673,12 @@ FROM order_lines
 
 # --- Per driver, day, customer and item -------------------------------------
 
+def _total_km(c: str) -> F.Column:
+    """Sum of readable distances, 0 if there are none; NULL if it exceeds ``decimal(18,2)``."""
+    km = exact_distance(c)
+    return F.when(F.count(km) == 0, F.lit(0)).otherwise(F.try_sum(km)).try_cast("decimal(18,2)")
+
+
 def driver_scorecard(drivers: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One line per driver on file: rows handled, success rate, km and mean minutes.
 
@@ -682,14 +688,15 @@ def driver_scorecard(drivers: DataFrame, deliveries: DataFrame) -> DataFrame:
     stats = deliveries.groupBy("driver_id").agg(
         F.count(_one()).alias("deliveries"),
         F.count_if(delivered_flag("substring")).cast("bigint").alias("delivered"),
-        F.sum(exact_distance("distance")).alias("__km"),
+        _total_km("distance").alias("total_km"),
         F.avg(clean_duration("duration")).alias("mean_minutes"))
     zero = F.lit(0).cast("bigint")
     n, ok = F.coalesce("deliveries", zero), F.coalesce("delivered", zero)
     return (drivers.join(stats, "driver_id", "left")
             .select("driver_id", "registered_on", n.alias("deliveries"), ok.alias("delivered"),
                     F.when(n > 0, F.lit(100.0) * ok / n).alias("success_pct"),
-                    F.coalesce(F.col("__km"), F.lit(0)).cast("decimal(18,2)").alias("total_km"),
+                    F.when(F.col("deliveries").isNull(), F.lit(0)).otherwise(F.col("total_km"))
+                    .cast("decimal(18,2)").alias("total_km"),
                     "mean_minutes"))
 
 
@@ -714,8 +721,7 @@ def daily_delivery_kpis(deliveries: DataFrame) -> DataFrame:
             .groupBy(F.to_date("picked_up_at").alias("pickup_date"))
             .agg(F.count(_one()).alias("pickups"),
                  F.count_distinct("driver_id").cast("bigint").alias("drivers"),
-                 F.coalesce(F.sum(exact_distance("distance")), F.lit(0)).cast("decimal(18,2)")
-                 .alias("total_km"),
+                 _total_km("distance").alias("total_km"),
                  F.avg(clean_duration("duration")).alias("mean_minutes")))
 
 

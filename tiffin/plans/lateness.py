@@ -60,8 +60,47 @@ def flag_late_lines(order_lines: DataFrame, delay_minutes: int = 60,
             .withColumn("late", F.coalesce(F.col("ordered_at") < F.col("watermark"), F.lit(False))))
 
 
-def live_hourly_units(flagged: DataFrame) -> DataFrame:
-    """Rolls per hour of order time from on-time lines only: ``window_start, units``."""
-    return (flagged.where(~F.col("late") & F.col("ordered_at").isNotNull())
-            .groupBy(F.date_trunc("hour", "ordered_at").alias("window_start"))
-            .agg(F.count(F.lit(1)).alias("units")))
+#: Columns that identify a row of :func:`arrivals`.
+ARRIVAL = ["arrived_at", "ordered_at"]
+
+
+def arrivals(order_feed: DataFrame) -> DataFrame:
+    """``arrived_at, ordered_at, units``: lines by second of arrival and of order.
+
+    This is all that lateness depends on, and it grows with time, not with the number of lines
+    a second. Works on a table and on a stream of it.
+    """
+    return order_feed.where("ordered_at is not null").groupBy(*ARRIVAL).agg(F.count(F.lit(1)).alias("units"))
+
+
+def live_units_by_hour(arrivals: DataFrame, delay_minutes: int = 60) -> DataFrame:
+    """Lines per hour of order time, late ones apart: ``window_start, units, late_units``.
+
+    A line is late if it was ordered more than the delay before the newest order time among
+    lines that arrived in an earlier second. Files may come in any order, since a line is judged by its
+    time of arrival. The newest time so far is carried within each hour of arrival, and from hour
+    to hour, so no task sorts all arrivals.
+    """
+    seconds = (arrivals.groupBy("arrived_at").agg(F.max("ordered_at").alias("newest"))
+               .withColumn("hour", F.date_trunc("hour", "arrived_at")))
+    in_hour = Window.partitionBy("hour").orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
+    by_hour = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = seconds.groupBy("hour").agg(F.max("newest").alias("newest")).select(
+        "hour", F.max("newest").over(by_hour).alias("carried"))
+    limits = seconds.withColumn("here", F.max("newest").over(in_hour)).join(hours, "hour").select(
+        "arrived_at", (F.greatest("here", "carried") - F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")).alias("limit"))
+    late = F.coalesce(F.col("ordered_at") < F.col("limit"), F.lit(False))
+    return arrivals.join(limits, "arrived_at").groupBy(F.date_trunc("hour", "ordered_at").alias("window_start")).agg(
+        F.sum(F.when(late, 0).otherwise(F.col("units"))).alias("units"),
+        F.sum(F.when(late, F.col("units")).otherwise(0)).alias("late_units"))
+
+
+LIVE_UNITS_BY_HOUR_SQL = """
+WITH a AS (SELECT arrived_at, MAX(ordered_at) AS newest FROM order_feed GROUP BY 1),
+b AS (SELECT arrived_at, MAX(newest) OVER (ORDER BY arrived_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+      FROM a),
+l AS (SELECT date_trunc('hour', f.ordered_at) AS h, COALESCE(f.ordered_at < b.newest - INTERVAL 60 MINUTE, false) AS late
+      FROM order_feed f JOIN b ON f.arrived_at = b.arrived_at WHERE f.ordered_at IS NOT NULL)
+SELECT h AS window_start, CAST(COUNT(*) FILTER (WHERE NOT late) AS BIGINT) AS units,
+       CAST(COUNT(*) FILTER (WHERE late) AS BIGINT) AS late_units FROM l GROUP BY h
+"""

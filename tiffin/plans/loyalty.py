@@ -671,3 +671,28 @@ FROM users u JOIN purchases p ON u.user_id = p.user_id
 WHERE date_trunc('month', purchase_date) >= cohort_month
 GROUP BY 1, 2, 3
 """
+
+
+# --- The standing purchases table ---------------------------------------------
+
+PURCHASE_COLUMNS = "user_id bigint, purchase_date date, product_id bigint"
+
+
+def purchases_by_month(purchases: DataFrame, added: str = "newcomer_purchases") -> DataFrame:
+    """Rows of a purchases table per month: ``purchase_month, old_rows, added_rows, total_rows``.
+
+    ``added_rows`` are those whose ``source`` is ``added``. Undated purchases have a row of their own.
+    """
+    new = F.col("source") == added
+    return purchases.groupBy(F.trunc("purchase_date", "month").alias("purchase_month")).agg(
+        F.count_if(~new).cast("bigint").alias("old_rows"), F.count_if(new).cast("bigint").alias("added_rows"),
+        F.count(F.lit(1)).alias("total_rows"))
+
+
+APPEND_NEWCOMER_PURCHASES_SQL = """
+SELECT CAST(date_trunc('month', purchase_date) AS DATE) AS purchase_month,
+       CAST(COUNT(*) FILTER (WHERE NOT new) AS BIGINT) AS old_rows,
+       CAST(COUNT(*) FILTER (WHERE new) AS BIGINT) AS added_rows, CAST(COUNT(*) AS BIGINT) AS total_rows
+FROM (SELECT purchase_date, false AS new FROM purchases
+      UNION ALL SELECT purchase_date, true FROM newcomer_purchases) GROUP BY 1
+"""

@@ -1,21 +1,16 @@
 """Ordering sessions: bursts of a customer's order lines with short gaps.
 
-A session starts at a customer's first order time and wherever the next
-order time is ``gap`` or more after the previous one. The obvious window, one
-partition per customer ordered by time, would put a bulk account's whole
-history into one task. Instead time is cut into buckets one gap wide, so a
-time's predecessor within the gap lies in its own bucket or the one before:
-
-1. per (customer, bucket): order the distinct times and find each one's
-   predecessor; the first time of a bucket looks at the previous bucket's last;
-2. a time starts a session when it has no predecessor within the gap;
-3. each time's session start is the latest start at or before it: within its
-   bucket by a running maximum, else carried from earlier buckets by a running
-   maximum over one row per (customer, bucket).
-
-Every window partition is therefore bounded by the lines of one customer in
-one gap-wide bucket, or by the number of buckets in the calendar, never by a
-customer's total volume.
+A session starts at a customer's first order time and wherever the next order time is ``gap``
+or more after the previous one. Sorting each customer's lines would put a bulk account's whole
+history into one task. Instead, time is cut into slots as long as the gap. Two order times in
+one slot always belong to one session, so a slot is fully described by its first and last time:
+
+1. lines are summed up by customer, slot and order, which a stream can do as they arrive;
+2. a slot starts a session if its first time is a gap or more after the last time before it;
+3. each slot's session is the latest start up to it.
+
+Only the second and third step look at a customer's slots in order. There are 17,520 a year for half hours,
+however much the customer orders.
 """
 
 from __future__ import annotations
@@ -23,6 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Columns that identify a row of :func:`session_parts`.
+PART = ["customer_id", "slot", "order_id"]
+
 
 def _second_index(ts) -> F.Column:
     """Whole seconds since 1970-01-01 of a zone-less timestamp, from its fields."""
@@ -30,30 +28,29 @@ def _second_index(ts) -> F.Column:
     return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
-def session_starts(order_lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """``customer_id, ordered_at, session_start`` for each distinct order time."""
-    gap = gap_minutes * 60
-    times = (order_lines.where(F.col("customer_id").isNotNull() & F.col("ordered_at").isNotNull())
-             .select("customer_id", "ordered_at").distinct()
-             .withColumn("__s", _second_index(F.col("ordered_at")))
-             .withColumn("__b", F.floor(F.col("__s") / gap)))
-    in_bucket = Window.partitionBy("customer_id", "__b").orderBy("__s")
-    bucket_last = times.groupBy("customer_id", "__b").agg(F.max("__s").alias("__last"))
-    previous_bucket = bucket_last.select("customer_id", (F.col("__b") + 1).alias("__b"),
-                                         F.col("__last").alias("__prev_bucket_last"))
-    prev = F.coalesce(F.lag("__s").over(in_bucket), F.col("__prev_bucket_last"))
-    flagged = (times.join(previous_bucket, ["customer_id", "__b"], "left")
-               .withColumn("__start", prev.isNull() | (F.col("__s") - prev >= gap)))
-    start_time = F.when(F.col("__start"), F.col("ordered_at"))
-    running = F.max(start_time).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
-    flagged = flagged.withColumn("__start_here", running)
-    per_bucket = flagged.groupBy("customer_id", "__b").agg(F.max(start_time).alias("__bucket_start"))
-    earlier = Window.partitionBy("customer_id").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select("customer_id", "__b",
-                                F.max("__bucket_start").over(earlier).alias("__carried"))
-    return (flagged.join(carried, ["customer_id", "__b"])
-            .select("customer_id", "ordered_at",
-                    F.coalesce("__start_here", "__carried").alias("session_start")))
+def session_parts(order_lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """``customer_id, slot, order_id, first, last, lines``: what an order adds to a slot of time.
+
+    Works on a table of order lines and on a stream of them.
+    """
+    slot = F.floor(_second_index("ordered_at") / (gap_minutes * 60)).alias("slot")
+    return (order_lines.where(F.col("customer_id").isNotNull() & F.col("ordered_at").isNotNull())
+            .groupBy("customer_id", slot, "order_id")
+            .agg(F.min("ordered_at").alias("first"), F.max("ordered_at").alias("last"), F.count(F.lit(1)).alias("lines")))
+
+
+def merge_sessions(parts: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions from the output of :func:`session_parts`; columns as in :func:`order_sessions`."""
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    in_order = Window.partitionBy("customer_id").orderBy("slot")
+    slots = parts.groupBy("customer_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    before = F.lag("last").over(in_order)
+    starts = slots.withColumn("start", F.when(before.isNull() | (F.col("first") >= before + gap), F.col("first")))
+    placed = starts.select("customer_id", "slot", F.max("start").over(
+        in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("session_start"))
+    return (parts.join(placed, ["customer_id", "slot"]).groupBy("customer_id", "session_start")
+            .agg((F.max("last") + gap).alias("session_end"), F.sum("lines").alias("lines"),
+                 F.count_distinct("order_id").cast("bigint").alias("orders")))
 
 
 def order_sessions(order_lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -62,14 +59,7 @@ def order_sessions(order_lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
     session_end is the last order time plus the gap; lines counts the
     session's lines, identical lines each counted; orders its distinct orders.
     """
-    lines = (order_lines.where(F.col("customer_id").isNotNull() & F.col("ordered_at").isNotNull())
-             .select("customer_id", "order_id", "ordered_at"))
-    starts = session_starts(order_lines, gap_minutes)
-    return (lines.join(starts, ["customer_id", "ordered_at"])
-            .groupBy("customer_id", "session_start")
-            .agg((F.max("ordered_at") + F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")).alias("session_end"),
-                 F.count(F.lit(1)).alias("lines"),
-                 F.count_distinct("order_id").cast("bigint").alias("orders")))
+    return merge_sessions(session_parts(order_lines, gap_minutes), gap_minutes)
 
 
 ORDER_SESSIONS_SQL = """

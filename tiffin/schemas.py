@@ -26,6 +26,10 @@ PURCHASES = _schema(("user_id", _L), ("purchase_date", _D), ("product_id", _L))
 PRODUCTS = _schema(("product_id", _L), ("product_name", _S), ("price", _L))
 POINT_RULES = _schema(("product_id", _L), ("spend_per_point", _L))
 
+#: Users of a trial period, none of them among the app users, and what they bought in it.
+NEWCOMERS = _schema(("user_id", _L), ("signup_date", _D), ("joined", T.BooleanType()))
+NEWCOMER_PURCHASES = PURCHASES
+
 # Delivery tables.
 ORDER_LINES = _schema(("order_id", _L), ("customer_id", _L), ("item_id", _L),
                       ("exclusions", _S), ("extras", _S), ("ordered_at", _TS))
@@ -33,6 +37,9 @@ DELIVERIES = _schema(("order_id", _L), ("driver_id", _L), ("picked_up_at", _TS),
                      ("distance", _S), ("duration", _S), ("cancellation", _S))
 ORDER_INBOX = _schema(("order_id", _S), ("customer_id", _S), ("item_id", _S),
                       ("exclusions", _S), ("extras", _S), ("order_date", _S))
+#: Order lines as they reach the head office, and how their orders ended.
+ORDER_FEED = _schema(*[(f.name, f.dataType) for f in ORDER_LINES.fields], ("arrived_at", _TS))
+DISPATCHES = _schema(("order_id", _L), ("driver_id", _L), ("cancelled", T.BooleanType()))
 MENU = _schema(("item_id", _L), ("item_name", _S))
 DRIVERS = _schema(("driver_id", _L), ("registered_on", _D))
 INGREDIENTS = _schema(("ingredient_id", _L), ("ingredient_name", _S))
@@ -55,7 +62,8 @@ DELIVERY_TABLES = {
     "recipes": RECIPES,
 }
 
-TABLES = {**LOYALTY_TABLES, **DELIVERY_TABLES, "order_inbox": ORDER_INBOX}
+TABLES = {**LOYALTY_TABLES, **DELIVERY_TABLES, "order_inbox": ORDER_INBOX, "newcomers": NEWCOMERS,
+          "newcomer_purchases": NEWCOMER_PURCHASES, "order_feed": ORDER_FEED, "dispatches": DISPATCHES}
 
 #: Declared primary keys of the loyalty tables. ``purchases.user_id`` is declared
 #: a key as well, although a customer buys many times; the key audit reports it.

@@ -149,20 +149,22 @@ def start_late_line_flagging(lines: DataFrame, flagged_path: str, checkpoint: st
 
     ``lines`` must be a file stream of order lines. Each micro-batch is
     flagged in arrival order, seeded with the newest order time of all earlier
-    batches, which is read back from ``flagged_path``. Those batches' rows are
-    final, so a replayed batch writes the same rows; each row carries its
-    arrival file and row, and :func:`flagged_lines` drops replayed copies.
+    batches. Each batch's newest time is kept in a row of its own beside
+    ``flagged_path``. Earlier rows are final, so a replayed batch writes the
+    same rows again; each row carries its arrival file and row, and
+    :func:`flagged_lines` drops replayed copies.
     """
-    spark = lines.sparkSession
+    spark, newest_path = lines.sparkSession, f"{flagged_path.rstrip('/')}-newest"
     with_arrival = lines.select("*", "_metadata")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         earlier = None
-        if _has_rows(spark, flagged_path):
-            earlier = (spark.read.parquet(flagged_path).where(F.col("batch_id") < batch_id)
-                       .agg(F.max("ordered_at")).scalar())
+        if _has_rows(spark, newest_path):
+            earlier = spark.read.parquet(newest_path).where(F.col("batch_id") < batch_id).agg(F.max("newest")).first()[0]
         flagged = flag_late_lines(batch, delay_minutes, newest_before=earlier, keep_arrival=True)
         flagged.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(flagged_path)
+        batch.agg(F.max("ordered_at").alias("newest"), F.lit(batch_id).cast("bigint").alias("batch_id")).coalesce(1) \
+            .write.mode("append").parquet(newest_path)
 
     writer = (with_arrival.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
     return _trigger(writer, trigger).start()
