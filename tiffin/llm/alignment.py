@@ -25,7 +25,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.llm.scratch import saved
+from tiffin.llm.scratch import no_cycle_search, saved
 
 #: Bytes of text aligned at once, and sequences between cuts that a task remembers.
 BATCH_BYTES = 1 << 20
@@ -61,7 +61,6 @@ class Vocabulary:
         self.lengths = [len(token) for token in self.plain]
         self.length = np.array(self.lengths)
         self.spaced = np.array([token[:1] == b" " for token in self.plain])
-        self.names = [str(k) for k in range(len(self.plain))]
 
     def bytes_of(self, ids: list[int]) -> bytes:
         """What the tokens spell."""
@@ -74,23 +73,30 @@ def align(left: tuple[int, ...], right: tuple[int, ...], a: Vocabulary, b: Vocab
     Both sequences spell the same bytes. A pair is the first id times the size of ``b`` plus the second.
     """
     groups, links, size, i, j, first_i, first_j = [], [], len(b.plain), 0, 0, 0, 0
-    left_end, right_end = a.lengths[left[0]], b.lengths[right[0]]
+    a_lengths, b_lengths = a.lengths, b.lengths
+    k, m = left[0], right[0]
+    left_end, right_end = a_lengths[k], b_lengths[m]
     while True:
-        links.append(left[i] * size + right[j])
+        links.append(k * size + m)
         if left_end < right_end:
             i += 1
-            left_end += a.lengths[left[i]]
+            k = left[i]
+            left_end += a_lengths[k]
         elif right_end < left_end:
             j += 1
-            right_end += b.lengths[right[j]]
+            m = right[j]
+            right_end += b_lengths[m]
         else:
             i, j = i + 1, j + 1
-            groups.append(",".join([a.names[k] for k in left[first_i:i]]) + "|" + ",".join([b.names[k] for k in right[first_j:j]]))
+            if i - first_i == j - first_j == 1:
+                groups.append(f"{k}|{m}")
+            else:
+                groups.append(f"{','.join(map(str, left[first_i:i]))}|{','.join(map(str, right[first_j:j]))}")
             if i == len(left):
                 return groups, tuple(links)
-            first_i, first_j = i, j
-            left_end += a.lengths[left[i]]
-            right_end += b.lengths[right[j]]
+            first_i, first_j, k, m = i, j, left[i], right[j]
+            left_end += a_lengths[k]
+            right_end += b_lengths[m]
 
 
 class Aligner:
@@ -126,7 +132,7 @@ class Aligner:
                 left[k], right[k], plain = [], [], b""
             sizes.append(len(plain))
         ends = np.cumsum(sizes)
-        all_left, all_right = list(chain.from_iterable(left)), list(chain.from_iterable(right))
+        all_left, all_right = tuple(chain.from_iterable(left)), tuple(chain.from_iterable(right))
         ids_left, ids_right = np.array(all_left, np.int64), np.array(all_right, np.int64)
         at_left = np.cumsum(self.a.length[ids_left]) - self.a.length[ids_left]
         at_right = np.cumsum(self.b.length[ids_right]) - self.b.length[ids_right]
@@ -137,7 +143,7 @@ class Aligner:
         known, windows = self.known, []
         spans = (pairwise([*np.searchsorted(at, cuts).tolist(), len(at)]) for at in (at_left, at_right))
         for (i, i_end), (j, j_end) in zip(*spans, strict=True):
-            key = tuple(all_left[i:i_end]), tuple(all_right[j:j_end])
+            key = all_left[i:i_end], all_right[j:j_end]
             window = known.get(key)
             if window is None:
                 groups, links = align(*key, self.a, self.b)
@@ -188,7 +194,8 @@ def align_tokens(docs: DataFrame, vocabulary_file: str, model_file: str, digest:
         for batch in batches:
             for first, last in _slices(batch["text"], BATCH_BYTES):
                 part = batch.slice(first, last - first)
-                found = aligner.align_batch([text or "" for text in part["text"].to_pylist()])
+                with no_cycle_search():
+                    found = aligner.align_batch([text or "" for text in part["text"].to_pylist()])
                 *counts, groups, links, times = zip(*found, strict=True)
                 if digest:
                     groups = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in groups]

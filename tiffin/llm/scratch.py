@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyarrow import fs
 from pyspark.sql import DataFrame
@@ -21,6 +24,19 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def no_cycle_search() -> Iterator[None]:
+    """Stop Python's search for cycles while a task fills a large memory of plain values.
+
+    Each search would visit everything that the task remembers, though none of it is ever freed so.
+    """
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()
+
+
 def new_file(folder: str, name: str) -> tuple[str, fs.FileSystem, str]:
     """URI, file system and path of a file that no other attempt of a task writes."""
     uri = f"{folder}/{name}-{uuid.uuid4().hex}"
