@@ -20,7 +20,8 @@ from tiffin.llm.scratch import saved
 from tiffin.llm.words import folded_words, punctuation, runs
 
 BUCKETS = 1 << 16
-
+#: Labelled documents that the target's model is counted over, about; their ids go to every task.
+TARGET_DOCUMENTS = 200_000
 
 #: Bucket hash of a word that follows itself, whatever the word.
 REPEAT = np.uint64(1)
@@ -34,20 +35,24 @@ def features(text: str | None) -> np.ndarray:
     return (np.concatenate([words, pairs, punctuation(text)]) % np.uint64(BUCKETS)).astype(np.int32)
 
 
-def bucket_counts(texts: DataFrame) -> np.ndarray:
-    """Feature counts over column ``text``; BUCKETS numbers, whatever the corpus."""
+def bucket_counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Feature counts over column ``text``, of the rows with ``in_target`` and of all; BUCKETS numbers each."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(BUCKETS, np.int64)
+        target, every = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                total += np.bincount(features(text), minlength=BUCKETS)
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"bucket": seen, "n": total[seen]})
+            for text, in_target in zip(batch["text"], batch["in_target"], strict=True):
+                found = np.bincount(features(text), minlength=BUCKETS)
+                every += found
+                if in_target:
+                    target += found
+        seen = np.flatnonzero(every)
+        yield pd.DataFrame({"bucket": seen, "target": target[seen], "every": every[seen]})
 
-    counts = texts.mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(BUCKETS, np.int64)
-    total[counts["bucket"].to_numpy(int)] = counts["n"].to_numpy(int)
-    return total
+    counts = (texts.select("text", "in_target").mapInPandas(count, "bucket int, target long, every long")
+              .groupBy("bucket").agg(F.sum("target").alias("target"), F.sum("every").alias("every")).toPandas())
+    totals = np.zeros((2, BUCKETS), np.int64)
+    totals[:, counts["bucket"].to_numpy(int)] = counts[["target", "every"]].to_numpy(int).T
+    return totals[0], totals[1]
 
 
 def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
@@ -108,16 +113,19 @@ def select_top(weighed: DataFrame, k: int) -> DataFrame:
     return weighed.withColumn("selected", F.coalesce(F.col("draw") >= F.lit(least).cast("double"), F.lit(False)))
 
 
-def resample_like_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def resample_like_labelled(docs: DataFrame, labels: DataFrame, target_documents: int = TARGET_DOCUMENTS) -> DataFrame:
     """``doc_id, log_weight, draw, selected`` for each of ``docs`` (``doc_id, text``).
 
     The target are the documents that ``labels`` (``doc_id, quality, toxic``) calls good and not
-    toxic. The share that ``labels`` calls good says how many documents are selected. Without
+    toxic; of more than ``target_documents`` of them, about so many, drawn by their ids' hashes. The raw model
+    counts all of ``docs``. The share that ``labels`` calls good says how many documents are selected. Without
     any label, all documents with words are.
     """
     good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct()
-    ratios = log_ratios(bucket_counts(docs.join(good, "doc_id", "left_semi").select("text")),
-                        bucket_counts(docs.select("text")))
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < (1 << 30) * target_documents / max(1, good.count())
+    target = F.broadcast(good.where(drawn).withColumn("drawn", F.lit(True)))
+    ratios = log_ratios(*bucket_counts(docs.select("doc_id", "text").join(target, "doc_id", "left")
+                                       .withColumn("in_target", F.coalesce("drawn", F.lit(False)))))
     share = labels.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
     weighed = saved(weigh(docs, ratios), "weighed-documents")
     return select_top(weighed, round(weighed.count() * (1.0 if share is None else share)))
