@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.llm.scratch import file_at, new_file, saved
+from tiffin.llm.scratch import file_at, new_file, no_cycle_search, saved
 
 #: Magic numbers of the zstd seekable format, and the flag "table has checksums".
 SKIPPABLE_IDS = 0x184D2A50
@@ -98,10 +98,11 @@ def read_frames(source, wanted: set[int] | None = None) -> Iterator[tuple[int |
 
 
 class TextEncoder:
-    """Ids of whole texts by the tokenizers library, without special tokens.
+    """Ids of whole texts by the tokenizers library, to which no special tokens are added.
 
     Byte-level BPE merges within words only, so there each new word is encoded once and its
-    ids are kept for later texts. Other tokenizers get whole texts.
+    ids are kept for later texts. Other tokenizers get whole texts, and so do all for texts that
+    hold the name of a special token: it becomes that token's id.
     """
 
     def __init__(self, vocabulary: str):
@@ -109,8 +110,9 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         parts = json.loads(vocabulary)
+        named = [regex.escape(token["content"]) for token in parts.get("added_tokens") or []]
+        self.special = regex.compile("|".join(named) or "(?!)")
         split = parts.get("pre_tokenizer") or {}
         self.by_word = (split.get("type") == "ByteLevel" and not split.get("add_prefix_space")
                         and split.get("use_regex", True) and not parts.get("normalizer"))
@@ -123,6 +125,12 @@ class TextEncoder:
         """Ids of each text."""
         if not self.by_word:
             return self._ids(texts)
+        special = [k for k, text in enumerate(texts) if self.special.search(text)]
+        if special:
+            found = self.encode(["" if k in special else text for k, text in enumerate(texts)])
+            for k, ids in zip(special, self._ids([texts[k] for k in special]), strict=True):
+                found[k] = ids
+            return found
         split = [BYTE_LEVEL_SPLIT.findall(text) for text in texts]
         if len(self.known) > KEPT_WORDS:
             self.known = {}
@@ -151,7 +159,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                 while at + len(part) < len(ids) and chars < BATCH_CHARS:
                     part.append(texts[at + len(part)].as_py() or "")
                     chars += len(part[-1])
-                for k, tokens in enumerate(encoder.encode(part)):
+                with no_cycle_search():
+                    found = encoder.encode(part)
+                for k, tokens in enumerate(found):
                     yield ids[at + k], np.array([*tokens, end_id], np.uint32)
                 at += len(part)
 
