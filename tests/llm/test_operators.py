@@ -60,6 +60,14 @@ def test_token_files_take_odd_and_no_rows(spark, table):
         assert tokens.read_token_files(files).count() == len(data)
 
 
+def test_names_of_special_tokens_become_their_ids():
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    texts = ["a <|endoftext|> b", "plain words", "<|endoftext|>", ""]
+    whole = Tokenizer.from_str(vocabulary)
+    assert tokens.TextEncoder(vocabulary).encode(texts) == [whole.encode(x, add_special_tokens=False).ids for x in texts]
+
+
 def test_frames_are_read_one_by_one_and_checked():
     out = io.BytesIO()
     tokens.write_frames(out, [(5, np.arange(9)), (None, np.arange(0)), (7, np.arange(70_000))])
@@ -89,6 +97,11 @@ def test_exact_copies(documents):
     assert found.where("kept").count() == found.select("digest").distinct().count()
 
 
+def test_copies_go_whatever_the_other_columns(table):
+    docs = table("doc_id long, text string, file string, row long, id long, digest string", [(k, "same", "f", 1, 2, "d") for k in range(3)])
+    assert [tuple(r) for r in exact.drop_copies(docs).collect()] == [(2, "same", "f", 1, 2, "d")]
+
+
 def test_exact_copies_tell_texts_of_one_digest_apart(table):
     found = exact.find_copies(table(DOCS, ODD), digest=lambda text: F.length(text).cast("string"))
     want = copies(((r[0], r[1]) for r in ODD), lambda content: str(len(content.decode())))
@@ -156,6 +169,19 @@ def test_languages_of_texts_not_learned_from(spark, data_root, table):
     assert odd.where("score BETWEEN 0 AND 1").count() == len(ODD)
     untrained = language.train_language_model(table(DOCS, []))
     assert {r.lang_pred for r in language.identify_languages(table(DOCS, ODD), untrained).collect()} == {"und"}
+    assert model.predict("½ ² ① Ⅷ 5") == ("und", 0.0)
+
+
+def test_texts_of_other_languages_go(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").withColumns(
+        {"lang_pred": F.lit("x"), "score": F.lit(0), "_note": F.lit(None)})
+    model = language.train_language_model(docs)
+    first = model.languages[0]
+    only = language.keep_languages(docs, model, [first])
+    assert only.columns == docs.columns and 0 < only.count() < 0.7 * docs.count()
+    assert only.where(F.col("lang") == first).count() > 0.9 * only.count()
+    assert only.count() < language.keep_languages(docs, model).count() <= docs.count()
+    assert language.keep_languages(docs, model, least_score=1.1).count() == 0
 
 
 def test_contained_items(spark, data_root, documents):
@@ -187,11 +213,28 @@ def test_contained_items_without_spaces(table):
     assert rows(found, "doc_id", "item_id") == [(1, 7)]
 
 
+def test_contained_items_under_five_words(table):
+    texts = {1: "the cat sat", 2: "The cat, sat down on the mat today", 3: "cat the sat", 4: "", 5: None, 6: "mat"}
+    items = table("item_id long, text string", [(1, "cat"), (2, "the cat"), (3, "the cat sat"), (4, "on the mat today"), (5, ""), (6, "!")])
+    found = contamination.find_contained_items(table("doc_id long, text string", list(texts.items())), items)
+    assert rows(found, "doc_id", "item_id") == [(1, 1), (1, 2), (1, 3), (2, 1), (2, 2), (2, 3), (2, 4), (3, 1)]
+
+
+def test_a_phrase_of_all_items_and_documents_finds_no_candidates(table):
+    phrase = "answer the following question with care"
+    items = table("item_id long, text string", [(k, f"{phrase} {' '.join(f'w{k}x{j}' for j in range(30))}") for k in range(40)])
+    docs = table("doc_id long, text string", [(k, f"{phrase} d{k} " + (f"{' '.join(f'w{k}x{j}' for j in range(30))}" if k < 3 else "")) for k in range(200)])
+    shingles = contamination.item_shingles(items)
+    present = docs.select(F.col("doc_id"), F.explode(F.array([F.lit(int(x)) for x in words.runs(words.folded_words(phrase), 5).view(np.int64)])).alias("hash"))
+    assert contamination.sketches(shingles, present, 0.8).isEmpty()
+    assert rows(contamination.find_contained_items(docs, items), "doc_id", "item_id") == [(k, k) for k in range(3)]
+
+
 def test_contained_items_far_apart_in_a_long_text(table):
     words = [f"w{k}" for k in range(60)]
     filler = " ".join(f"f{k}" for k in range(30_000))
     doc = f"{' '.join(words[:30])} {filler} {' '.join(words[29 - 3:])}".upper()
-    items = table("item_id long, text string", [(1, " ".join(words)), (2, "too short"), (None, "a b c d e f"), (3, None)])
+    items = table("item_id long, text string", [(1, " ".join(words)), (2, "not there"), (None, "a b c d e f"), (3, None)])
     docs = table(DOCS, [(9, doc, "", "", ""), *ODD])
     assert rows(contamination.find_contained_items(docs, items), "doc_id", "item_id") == [(9, 1)]
     assert contamination.drop_contaminated(docs, items).count() == len(ODD)

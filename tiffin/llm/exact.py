@@ -125,6 +125,7 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 def drop_copies(docs: DataFrame, text_column: str = "text", id_column: str = "doc_id") -> DataFrame:
     """``docs`` without the rows that :func:`find_copies` doesn't keep; columns unchanged."""
     docs = stored(docs)
-    dropped = find_copies(docs, id_column, text_column).where("NOT kept").select("file", "row")
-    place = [F.col("_file") == F.col("file"), F.col("_row") == F.col("row")]
+    dropped = find_copies(docs, id_column, text_column).where("NOT kept").select(
+        F.col("file").alias("_dropped_file"), F.col("row").alias("_dropped_row"))
+    place = [F.col("_file") == F.col("_dropped_file"), F.col("_row") == F.col("_dropped_row")]
     return located(docs).join(dropped, place, "left_anti").select(*docs.columns)

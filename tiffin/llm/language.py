@@ -7,12 +7,12 @@ broadcast, and each text's score per language is the sum over all of its runs.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ LONGEST_RUN = 4
 #: Characters worked on at once, so that memory doesn't follow the length of a text.
 BLOCK_CHARS = 1 << 18
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 @dataclass(frozen=True)
@@ -82,17 +82,33 @@ def train_language_model(docs: DataFrame, text_column: str = "text", label_colum
     return LanguageModel(languages, np.log(table / table.sum(axis=0)).astype(np.float32))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1), replacing columns of these names.
-
-    A null text or one without a letter is ``und`` with score 0.
-    """
+def _predicted(docs: DataFrame, model: LanguageModel, text_column: str) -> DataFrame:
+    """``docs`` with ``_language``: the predicted language and its score."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(text) for text in texts], columns=["lang_pred", "score"])
 
-    found = docs.withColumn("_language", predict(F.col(text_column)))
+    return docs.withColumn("_language", predict(F.col(text_column)))
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score`` (0 to 1), replacing columns of these names.
+
+    A null text or one without a letter is ``und`` with score 0.
+    """
+    found = _predicted(docs, model, text_column)
     return found.withColumns({"lang_pred": F.col("_language.lang_pred"),
                               "score": F.col("_language.score")}).drop("_language")
+
+
+def keep_languages(docs: DataFrame, model: LanguageModel, languages: list[str] | None = None, least_score: float = 0.5,
+                   text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` predicted to be in one of ``languages``, or in any; columns unchanged.
+
+    Predictions under ``least_score`` don't count. Texts that are null or have no letter go.
+    """
+    wanted = [name for name in languages or model.languages if name != UNDETERMINED]
+    found = _predicted(docs, model, text_column)
+    return found.where(F.col("_language.lang_pred").isin(wanted) & (F.col("_language.score") >= least_score)).drop("_language")

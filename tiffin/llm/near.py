@@ -232,7 +232,10 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, id_column: str
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, id_column: str = "doc_id",
                          text_column: str = "text") -> DataFrame:
-    """``docs`` with one document of each class, that of the smallest id; columns unchanged."""
+    """``docs`` with one document of each class, that of the smallest id; columns unchanged.
+
+    Rows that share that id all stay, and so do rows without an id.
+    """
     found = find_near_duplicates(docs, threshold, id_column, text_column)
     dropped = found.where("doc_id != class_id").select(F.col("doc_id").alias("_dropped"))
     return docs.join(dropped, docs[id_column] == dropped["_dropped"], "left_anti")
