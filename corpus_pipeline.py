@@ -1,6 +1,6 @@
 """From raw documents to training data, in five stages.
 
-Texts without a recognisable language go first, then exact copies, near copies and documents
+Texts whose language isn't recognised go first, then exact copies, near copies and documents
 that contain benchmark items; what is left is encoded. Each stage works on all that the one
 before kept, and is written as Parquet before the next one reads it.
 """
@@ -18,9 +18,8 @@ MERGE_DROPOUT, SEED = 0.1, 7
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told."""
-    found = language.identify_languages(docs, language.train_language_model(docs))
-    return found.where(found["lang_pred"] != language.UNDETERMINED).select(*docs.columns)
+    """Documents in a language that the labelled ones teach, predicted with a score of 0.5 or more."""
+    return language.keep_languages(docs, language.train_language_model(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
