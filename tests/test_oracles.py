@@ -9,7 +9,7 @@ from tiffin.jobs import delivery as delivery_jobs
 from tiffin.jobs import loyalty as loyalty_jobs
 from tiffin.jobs import standing, streams as stream_jobs
 from tiffin.jobs import tables as table_jobs
-from tiffin.plans import delivery, lateness, loyalty, points, sessions, tables
+from tiffin.plans import delivery, lateness, loyalty, membership, points, sessions, tables, workload
 from tiffin.streaming import queries as stream_queries
 
 
@@ -19,6 +19,7 @@ def _pairs(jobs, plans):
 
 
 CASES = (_pairs(loyalty_jobs, loyalty) + _pairs(delivery_jobs, delivery)
+         + _pairs(loyalty_jobs, membership) + _pairs(delivery_jobs, workload)
          + _pairs(table_jobs, tables) + _pairs(table_jobs, table_jobs)
          + [("clean_deliveries", table_jobs.clean_deliveries, delivery.CLEAN_DELIVERIES_SQL),
             ("clean_order_lines", table_jobs.clean_order_lines, delivery.CLEAN_ORDER_LINES_SQL),

@@ -1,7 +1,7 @@
 """Delivery jobs over a folder of tables; see :mod:`tiffin.plans.delivery`."""
 
 from tiffin.jobs import on_tables
-from tiffin.plans import combinations, delivery
+from tiffin.plans import combinations, delivery, workload
 
 items_ordered = on_tables(delivery.items_ordered)
 ordering_customers = on_tables(delivery.ordering_customers)
@@ -36,3 +36,5 @@ item_delivery_rate = on_tables(delivery.item_delivery_rate)
 ingredient_demand = on_tables(delivery.ingredient_demand)
 duration_per_km_fit = on_tables(delivery.duration_per_km_fit)
 roll_combinations = on_tables(combinations.roll_combinations)
+driver_workload = on_tables(workload.driver_workload)
+kitchen_tickets = on_tables(workload.kitchen_tickets)
