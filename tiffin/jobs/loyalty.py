@@ -1,7 +1,7 @@
 """Loyalty jobs over a folder of tables; see :mod:`tiffin.plans.loyalty`."""
 
 from tiffin.jobs import on_tables
-from tiffin.plans import loyalty, membership
+from tiffin.plans import chances, loyalty, membership
 
 customer_spend = on_tables(loyalty.customer_spend)
 visit_days = on_tables(loyalty.visit_days)
@@ -28,3 +28,4 @@ longest_visit_streak = on_tables(loyalty.longest_visit_streak)
 membership_lag = on_tables(loyalty.membership_lag)
 signup_retention = on_tables(loyalty.signup_retention)
 membership_effect = on_tables(membership.membership_effect)
+membership_propensity = on_tables(chances.membership_propensity)
