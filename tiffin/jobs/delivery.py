@@ -1,7 +1,7 @@
 """Delivery jobs over a folder of tables; see :mod:`tiffin.plans.delivery`."""
 
 from tiffin.jobs import on_tables
-from tiffin.plans import chances, combinations, delivery, workload
+from tiffin.plans import chances, combinations, delivery, forecast, segments, workload
 
 items_ordered = on_tables(delivery.items_ordered)
 ordering_customers = on_tables(delivery.ordering_customers)
@@ -39,3 +39,5 @@ roll_combinations = on_tables(combinations.roll_combinations)
 driver_workload = on_tables(workload.driver_workload)
 kitchen_tickets = on_tables(workload.kitchen_tickets)
 cancellation_risk_model = on_tables(chances.cancellation_risk_model)
+customer_segments = on_tables(segments.customer_segments)
+order_volume_forecast = on_tables(forecast.order_volume_forecast)
