@@ -158,6 +158,39 @@ def test_damaged_archives_are_salvaged(packed):
     assert gaps == [(starts[2], starts[3]), (starts[5], starts[6]), (starts[8], len(data))]
 
 
+class _CountedReads(io.BytesIO):
+    taken = 0
+
+    def read(self, size=-1):
+        data = super().read(size)
+        self.taken += len(data)
+        return data
+
+
+def test_false_lengths_cost_no_reading():
+    # Deliberately false lengths, each within the file or beyond its end.
+    record = zlib.decompress(warc.record_bytes({"WARC-Type": "response"}, b"x" * 100), 31)
+    false = [record.replace(b"Content-Length: 100", b"Content-Length: %d" % size) for size in (30 << 20, 35 << 20, 1 << 40)]
+    filler = b"." * (40 << 20)
+    source = _CountedReads(b"".join([*false, record, filler]))
+    found = warc.salvage(source)
+    assert isinstance(next(found), warc.Gap) and next(found).block == b"x" * 100
+    assert source.taken < 4 << 20
+
+
+def test_small_pages_are_spread(spark):
+    pages = spark.range(4000).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.lit("<p>").alias("html"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        marked = warc.mark_revisits(pages)
+        sizes = [r["count"] for r in marked.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(sizes) == 4000 and max(sizes) < 1000
+
+
 def test_languages_of_texts_not_learned_from(spark, data_root, table):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
@@ -267,6 +300,25 @@ def test_shards_of_odd_rows(table):
     assert sharding.assign_shards(table(DOCS, []), 40).count() == 0
 
 
+def test_written_shards_hold_every_text(spark, documents, table):
+    equal = [(8, "copy", "", "", "")] * 50
+    for df, limit in ((documents[0], 60_000), (documents[0], 1 << 30), (table(DOCS, ODD + equal), 40), (table(DOCS, []), 40)):
+        folder = scratch_path(spark, "shards")
+        found = sharding.write_shards(df, folder, limit).collect()
+        texts = df.select("doc_id", "text").collect()
+        if texts:
+            written = spark.read.parquet(folder).select("doc_id", "text").collect()
+            assert collections.Counter(map(tuple, written)) == collections.Counter(map(tuple, texts))
+        assert collections.Counter(r.doc_id for r in found) == collections.Counter(r.doc_id for r in texts)
+        sizes, rows_in, files = collections.Counter(), collections.Counter(), collections.defaultdict(set)
+        for r in found:
+            sizes[r.shard] += r.doc_bytes
+            rows_in[r.shard] += 1
+            files[r.shard].add(r.path)
+        assert all(sizes[s] <= limit or rows_in[s] == 1 for s in sizes)
+        assert all(r.shard_bytes == sizes[r.shard] for r in found) and all(len(x) == 1 for x in files.values())
+
+
 def test_pieces(spark, documents, table):
     model = tokenizer_file("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=model)
@@ -352,6 +404,25 @@ def test_similar_texts_of_unlike_signatures_are_linked(table):
     assert rows(found, "doc_id", "class_id") == [(k, 0) for k in range(6)]
 
 
+def test_one_unlike_text_costs_little(spark):
+    members = spark.range(20_000).selectExpr("id", "1L AS band", "0L AS center", "500L AS size")
+    linked = spark.range(2, 20_000).selectExpr("id AS a", "0L AS b")
+    assert near.comparison_groups(members, linked).count() < 1.1 * 20_000
+    # Where none is like the central text, every pair meets in one group, from one side.
+    few = members.where("id <= 3000")
+    groups = near.comparison_groups(few, linked.limit(0)).cache()
+    asks, listed = groups.where("asks").select("block", "asker", F.col("id").alias("a")), groups.where("listed").select("block", "asker", "id")
+    assert asks.join(listed, ["block", "asker"]).where("id < a").count() == 3000 * 2999 // 2
+    groups.unpersist()
+
+
+def test_one_row_of_each_class_stays(table):
+    text = " ".join(f"word{k}" for k in range(30))
+    data = [(None, text), (4, text), (4, text), (9, text), (None, "alone"), (None, ""), (7, "")]
+    kept = near.drop_near_duplicates(table("doc_id long, text string", data)).collect()
+    assert collections.Counter(map(tuple, kept)) == collections.Counter([(4, text), (None, "alone"), (None, ""), (7, "")])
+
+
 def test_near_duplicates_of_odd_rows(table):
     assert near.find_near_duplicates(table(DOCS, ODD)).count() == len(ODD)
     kept = near.drop_near_duplicates(table(DOCS, ODD))

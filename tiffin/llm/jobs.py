@@ -13,7 +13,7 @@ from tiffin.session import scratch_path
 
 #: Id that ends a document in token files.
 END_ID = 2
-SHARD_BYTES = 64 << 20
+SHARD_BYTES = 16 << 20
 MERGE_DROPOUT, SEED = 0.1, 7
 
 
@@ -60,8 +60,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of each document."""
-    return sharding.assign_shards(_table(spark, data_dir, "documents"), SHARD_BYTES)
+    """Write all documents to files by shard and list them with their shards."""
+    return sharding.write_shards(_table(spark, data_dir, "documents"), scratch_path(spark, "shards"), SHARD_BYTES)
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ is banded here and computed exactly for each candidate.
 Copies of a text are one node, so they never meet as pairs. Where many texts share a band, each
 is compared with the most central one (a text that many others resemble) and not with
 all of them. Only texts that are not like it are compared with the others of that band, in
-blocks of bounded size. Links between texts give the classes.
+blocks of bounded size; the others are copied once for each block of those, so a single unlike text adds
+little. Links between texts give the classes.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ from tiffin.operators.graph import connected_components
 SHINGLE_WORDS = 5
 SLOTS, BAND_SLOTS = 128, 4
 BANDS = SLOTS // BAND_SLOTS
-#: Members of a band that are compared in one step.
-BLOCK = 1024
+#: Members of a band that are compared with each other in one step, and characters of their texts.
+BLOCK, BLOCK_CHARACTERS = 1024, 16 << 20
 #: Shingles whose arrivals are worked on at once.
 BATCH_SHINGLES = 1 << 18
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -112,7 +113,7 @@ class _Similarities:
 
 
 def sketch_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id, content, bands``; ``content`` is null for a text without words."""
+    """``id, content, size, bands``: ``content`` is null for a text without words, ``size`` counts characters."""
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids, texts, at = batch["id"].astype("Int64"), batch["text"].tolist(), 0
@@ -130,10 +131,11 @@ def sketch_documents(docs: DataFrame, id_column: str = "doc_id", text_column: st
                 for k in range(BAND_SLOTS):
                     bands = mix(bands * _STEP + held[:, k::BAND_SLOTS])
                 yield pd.DataFrame({"id": ids[start:at].to_numpy(), "content": content,
+                                    "size": [len(text or "") for text in texts[start:at]],
                                     "bands": list(bands.view(np.int64))})
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInPandas(sketch, "id long, content binary, bands array<long>")
+    return rows.mapInPandas(sketch, "id long, content binary, size long, bands array<long>")
 
 
 def _central_links(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -151,33 +153,48 @@ def _central_links(members: DataFrame, texts: DataFrame, threshold: float) -> Da
             .mapInPandas(compare, "a long, b long"))
 
 
+def comparison_groups(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """``id, band, block, asker, like, asks, listed``: which members of a band meet in which group.
+
+    Members are dealt to blocks, and once more to askers if they aren't like the central text. Block
+    and asker name a group, in which those that ask are compared with those that are listed.
+    """
+    known = linked.select(F.col("a").alias("id"), F.col("b").alias("center"), F.lit(True).alias("like"))
+    apart = members.where("id != center").join(known, ["id", "center"], "left").withColumn("like", F.col("like").isNotNull())
+
+    def parts(chosen):
+        return F.ceil(F.greatest(F.count_if(chosen) / BLOCK, F.sum(F.when(chosen, F.col("size"))) / BLOCK_CHARACTERS)).cast("int")
+
+    open_bands = apart.groupBy("band").agg(F.count("*").alias("n"), parts(F.lit(True)).alias("blocks"),
+                                           parts(~F.col("like")).alias("askers")).where("askers > 0 AND n > 1")
+    own = lambda count: F.pmod(F.xxhash64("id", "band"), F.col(count)).cast("int")
+    pair = lambda block, asker: F.struct(block.alias("block"), asker.alias("asker"))
+    listed = F.transform(F.sequence(F.lit(0), F.col("askers") - 1), lambda asker: pair(F.col("own_block"), asker))
+    asking = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda block: pair(block, F.col("own_asker")))
+    return (apart.join(open_bands, "band").withColumns({"own_block": own("blocks"), "own_asker": own("askers")})
+            .withColumn("group", F.explode(F.when(F.col("like"), listed).otherwise(F.array_union(listed, asking))))
+            .select("id", "band", "group.block", "group.asker", "like",
+                    (~F.col("like") & (F.col("group.asker") == F.col("own_asker"))).alias("asks"),
+                    (F.col("group.block") == F.col("own_block")).alias("listed")))
+
+
 def _other_links(members: DataFrame, linked: DataFrame, sketched: DataFrame, texts: DataFrame,
                  threshold: float) -> DataFrame:
     """Links within a band between texts of which one isn't like the central text.
 
-    Members are dealt to blocks; each pair of blocks of a band is one group of bounded size. A
-    pair is compared in the first band that it shares, unless earlier links of the group
+    A pair is compared in the first band that it shares, unless earlier links of the group
     connect it. So a group reports fewer links than members.
     """
-    known = linked.select(F.col("a").alias("id"), F.col("b").alias("center"), F.lit(True).alias("like"))
-    apart = members.where("id != center").join(known, ["id", "center"], "left").withColumn("like", F.col("like").isNotNull())
-    open_bands = apart.groupBy("band").agg(F.count("*").alias("n"), F.sum((~F.col("like")).cast("int")).alias("unlike"))
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    rows = (apart.join(open_bands.where("unlike > 0 AND n > 1"), "band")
-            .withColumn("block", F.pmod(F.xxhash64("id", "band"), blocks).cast("int"))
-            .select("id", "band", "like", "block", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-            .select("id", "band", "like", "block", F.least("block", "other").alias("low"),
-                    F.greatest("block", "other").alias("high"))
-            .join(sketched.select("id", "bands"), "id").join(texts, "id"))
+    rows = comparison_groups(members, linked).join(sketched.select("id", "bands"), "id").join(texts, "id")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         bands, band = np.stack(group["bands"].to_list()), group["band"].iat[0]
-        ids, like, block = (group[x].to_numpy() for x in ("id", "like", "block"))
-        across, found = group["low"].iat[0] != group["high"].iat[0], []
+        ids, like, asks, listed = (group[x].to_numpy() for x in ("id", "like", "asks", "listed"))
+        found = []
         joined = np.where(like, -1, np.arange(len(ids)))  # all that are like the center are connected
         candidates = {}
-        for k in np.flatnonzero(~like):
-            near = np.flatnonzero((like | (ids < ids[k])) & ((block != block[k]) | (not across)))
+        for k in np.flatnonzero(asks):
+            near = np.flatnonzero(listed & (like | (ids < ids[k])))
             first = bands[k][(bands[near] == bands[k]).argmax(axis=1)]
             if (first == band).any():
                 candidates[k] = near[first == band]
@@ -192,7 +209,7 @@ def _other_links(members: DataFrame, linked: DataFrame, sketched: DataFrame, tex
                     joined[joined == joined[k]] = joined[other]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return rows.groupBy("band", "low", "high").applyInPandas(compare, "a long, b long")
+    return rows.groupBy("band", "block", "asker").applyInPandas(compare, "a long, b long")
 
 
 def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, id_column: str = "doc_id",
@@ -205,15 +222,15 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, id_column: str
     """
     sketched = saved(sketch_documents(docs, id_column, text_column), "sketches")
     nodes = sketched.where("content IS NOT NULL").groupBy("content").agg(F.min("id").alias("node"))
-    kept = saved(sketched.select("id", "content", "bands").join(
+    kept = saved(sketched.select("id", "content", "size", "bands").join(
         nodes.select(F.col("node").alias("id"), F.col("content")), ["id", "content"], "left_semi"), "nodes")
 
-    members = kept.select("id", F.explode("bands").alias("band")).distinct()
+    members = kept.select("id", "size", F.explode("bands").alias("band")).distinct()
     shared = saved(members.join(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"), "bands")
     weights = shared.groupBy("id").agg(F.sum("n").alias("weight"))
-    weighed = shared.select("id", "band").join(weights, "id")
+    weighed = shared.select("id", "size", "band").join(weights, "id")
     centers = weighed.groupBy("band").agg(F.max(F.struct("weight", (-F.col("id")).alias("key"))).alias("top"))
-    members = saved(weighed.select("id", "band").join(
+    members = saved(weighed.select("id", "size", "band").join(
         centers.select("band", (-F.col("top.key")).alias("center")), "band"), "members")
 
     texts = saved(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
@@ -234,8 +251,16 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, id_column: str
                          text_column: str = "text") -> DataFrame:
     """``docs`` with one document of each class, that of the smallest id; columns unchanged.
 
-    Rows that share that id all stay, and so do rows without an id.
+    Of rows that share that id one stays. A row without an id stays only if no other of its class has one.
     """
+    repeated = docs.groupBy(F.col(id_column).alias("id")).agg(F.count("*").alias("n")).where("id IS NULL OR n > 1")
+    if not repeated.isEmpty():  # ids don't tell rows apart, so rows are numbered
+        row = max(docs.columns, key=len) + "_row"
+        docs = saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+        found = find_near_duplicates(docs, threshold, row, text_column).select(F.col("doc_id").alias(row), F.col("class_id").alias("_class"))
+        first = F.min(F.struct(F.col(id_column).isNull(), F.col(id_column).alias("id"), F.col(row).alias("row")))
+        kept = docs.select(row, id_column).join(found, row).groupBy("_class").agg(first.alias("first"))
+        return docs.join(kept.select(F.col("first.row").alias(row)), row, "left_semi").drop(row)
     found = find_near_duplicates(docs, threshold, id_column, text_column)
     dropped = found.where("doc_id != class_id").select(F.col("doc_id").alias("_dropped"))
     return docs.join(dropped, docs[id_column] == dropped["_dropped"], "left_anti")

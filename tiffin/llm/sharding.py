@@ -3,7 +3,8 @@
 Every document has a 64-bit hash. The directory starts with one shard for the empty prefix;
 only a shard over the byte limit is split, on the next bit, until all fit. As sizes only
 shrink along a prefix, the shards are the shortest prefixes whose documents fit, which is
-found from one table of sizes per prefix instead of one pass per split.
+found from one table of sizes per prefix instead of one pass per split. Texts are then moved once,
+each to the file of its shard.
 """
 
 from __future__ import annotations
@@ -16,6 +17,13 @@ from tiffin.llm.scratch import saved
 #: Bits by which the directory may grow per pass over the documents that don't fit yet.
 BITS_PER_PASS = 12
 HASH_BITS = 64
+#: A table of at most this many shards (some 10 MB) is sent to every task.
+BROADCAST_SHARDS = 100_000
+
+
+def _bits(id_column: str, text_column: str) -> F.Column:
+    """The hash of a document as a string of 0 and 1."""
+    return F.lpad(F.conv(F.hex(F.xxhash64(id_column, text_column)), 16, 2), HASH_BITS, "0")
 
 
 def _directory(rows: DataFrame, limit: int, depth: int) -> DataFrame:
@@ -43,9 +51,8 @@ def assign_shards(docs: DataFrame, limit: int, id_column: str = "doc_id", text_c
     so where these outgrow a shard, they are numbered and hashed again by number.
     """
     content = F.coalesce(F.length(F.col(text_column).cast("binary")), F.lit(0)).cast("long")
-    bits = lambda *columns: F.lpad(F.conv(F.hex(F.xxhash64(*columns)), 16, 2), HASH_BITS, "0")
     rows = saved(docs.select(F.col(id_column).alias("doc_id"), content.alias("bytes"),
-                             bits(id_column, text_column).alias("bits")), "document-bits")
+                             _bits(id_column, text_column).alias("bits")), "document-bits")
     done, depth = [], 0
     while depth < HASH_BITS and not rows.isEmpty():
         prefix = F.substring("bits", 1, min(depth + BITS_PER_PASS, HASH_BITS))
@@ -73,3 +80,38 @@ def _number_equal_rows(rows: DataFrame, limit: int) -> DataFrame:
     rows_in_part = F.least(F.col("each"), F.col("n") - part * F.col("each"))
     return numbered.select("doc_id", F.concat_ws("-", "bits", part.cast("string")).alias("shard"),
                            F.col("bytes").alias("doc_bytes"), (rows_in_part * F.col("bytes")).alias("shard_bytes"))
+
+
+def write_shards(docs: DataFrame, folder: str, limit: int, id_column: str = "doc_id",
+                 text_column: str = "text") -> DataFrame:
+    """Write ids and texts to Parquet files by shard, and list the documents as read back from them.
+
+    Shards are those of :func:`assign_shards`; each is a folder ``shard=p<bits>`` with one file. Returns ``doc_id, shard,
+    doc_bytes, shard_bytes, path``, one row per document. Null texts stay null and have no bytes.
+    """
+    assigned = assign_shards(docs, limit, id_column, text_column)
+    shards = saved(assigned.groupBy("shard").agg(F.count("*").alias("n")), "shards")
+    whole, parts = shards.where("NOT contains(shard, '-')").select("shard"), shards.where("contains(shard, '-')")
+    number, depth = whole.agg(F.count("*"), F.min(F.length("shard"))).first()
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"),
+                        _bits(id_column, text_column).alias("bits"))
+    if depth:  # shards tile the hashes, so a document starts with exactly one of them
+        start = lambda column: F.substring(column, 1, depth)
+        whole = F.broadcast(whole) if number <= BROADCAST_SHARDS else whole
+        placed = texts.join(whole, (start("bits") == start("shard")) & F.col("bits").startswith(F.col("shard")))
+    else:
+        placed = texts.withColumn("shard", F.lit("")).where(F.lit(number > 0))
+    placed = placed.select("doc_id", "text", "shard")
+    if not parts.isEmpty():  # equal rows that outgrow a shard: one of them stands for all
+        parts = parts.withColumn("bits", F.substring_index("shard", "-", 1))
+        one = texts.join(parts.select("bits").distinct(), "bits", "left_semi").dropDuplicates(["bits"])
+        placed = placed.unionByName(one.join(parts, "bits").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n"))))
+                                    .select("doc_id", "text", "shard"))
+    placed = placed.withColumn("shard", F.concat(F.lit("p"), "shard"))
+    placed.repartition("shard").write.partitionBy("shard").parquet(folder)
+    files = docs.sparkSession.read.schema(placed.schema).parquet(folder)
+    found = saved(files.select("doc_id", F.substring("shard", 2, 2 * HASH_BITS).alias("shard"),
+                               F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("doc_bytes"),
+                               F.col("_metadata.file_path").alias("path")), "written-documents")
+    sizes = found.groupBy("shard").agg(F.sum("doc_bytes").alias("shard_bytes"))
+    return found.join(sizes, "shard").select("doc_id", "shard", "doc_bytes", "shard_bytes", "path")

@@ -26,6 +26,8 @@ MEMBER = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
 END = b"\r\n\r\n"
 READ_BYTES = 1 << 20
+#: Longest head of a record that is looked for in an unpacked file.
+HEAD_BYTES = 1 << 20
 DATE = "2000-01-01T00:00:00Z"
 _STATUS = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
@@ -57,7 +59,7 @@ def record_bytes(headers: dict[str, str], block: bytes) -> bytes:
 
 
 class _Window:
-    """Bytes of a file from a moving start on, read as they are needed."""
+    """Bytes of a seekable file from a moving start on, read as they are needed."""
 
     def __init__(self, source):
         self.source, self.start, self.data, self.ended = source, 0, bytearray(), False
@@ -70,25 +72,38 @@ class _Window:
             self.ended = not more
         return len(self.data) >= size
 
+    def holds(self, mark: bytes, offset: int) -> bool:
+        """Whether ``mark`` stands at ``offset``; what lies before it isn't read."""
+        if offset + len(mark) <= len(self.data):
+            return self.data[offset:offset + len(mark)] == mark
+        at = self.source.tell()
+        self.source.seek(self.start + offset)
+        found = self.source.read(len(mark))
+        self.source.seek(at)
+        return found == mark
+
     def skip(self, size: int) -> None:
         del self.data[:size]
         self.start += size
 
 
-def _parse(data: bytes | bytearray) -> tuple[Record, int] | None:
-    """The unpacked record that ``data`` starts with and its length; None if it isn't all there."""
-    head_end = data.find(END)
+def _head(data: bytes | bytearray) -> tuple[dict[str, str], int, int]:
+    """Headers of the unpacked record that ``data`` starts with, and where its block starts and ends."""
+    head_end = data.find(END, 0, HEAD_BYTES)
     if head_end < 0:
-        return None
+        raise ValueError("no end of the headers")
     lines = bytes(data[:head_end]).decode("utf-8", "replace").split("\r\n")
     if not lines[0].startswith(VERSION.decode()):
         raise ValueError("no version line")
     headers = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines[1:])}
     if not re.fullmatch(r"\d+", headers.get("content-length", "")):
         raise ValueError("no content length")
-    start, end = head_end + 4, head_end + 4 + int(headers["content-length"])
-    if len(data) < end + 4:
-        return None
+    return headers, head_end + 4, head_end + 4 + int(headers["content-length"])
+
+
+def _parse(data: bytes | bytearray) -> tuple[Record, int]:
+    """The unpacked record that ``data`` starts with and its length."""
+    headers, start, end = _head(data)
     block = bytes(data[start:end])
     if data[end:end + 4] != END:
         raise ValueError("wrong content length")
@@ -113,26 +128,24 @@ def _read_member(window: _Window) -> tuple[Record, int]:
             raise ValueError("no version line")
         used += len(piece) - len(unpack.unused_data)
     data = b"".join(parts)
-    found = _parse(data)
-    if not found or found[1] != len(data):
+    record, size = _parse(data)
+    if size != len(data):
         raise ValueError("wrong content length")
-    return found[0], used
+    return record, used
 
 
 def _read_plain(window: _Window) -> tuple[Record, int]:
-    """The unpacked record at the window's start and its length."""
-    size = READ_BYTES
-    while True:
-        complete = not window.need(size)
-        if found := _parse(window.data):
-            return found
-        if complete:
-            raise ValueError("the file ends within a record")
-        size = 2 * len(window.data)
+    """The unpacked record at the window's start and its length; a wrong length costs no reading."""
+    window.need(HEAD_BYTES)
+    end = _head(window.data)[2]
+    if not window.holds(END, end):
+        raise ValueError("wrong content length")
+    window.need(end + len(END))
+    return _parse(window.data)
 
 
 def salvage(source) -> Iterator[Record | Gap]:
-    """All valid records of an open file in order, with a :class:`Gap` for what lies between."""
+    """All valid records of an open, seekable file in order, with a :class:`Gap` for what lies between."""
     window, gap = _Window(source), None
     while window.need(1):
         window.need(len(VERSION))
@@ -171,8 +184,10 @@ def mark_revisits(pages: DataFrame, id_column: str = "page_id", url_column: str
     """
     rows = pages.select(F.col(id_column).cast("long").alias("id"), F.col(url_column).cast("string").alias("url"),
                         F.coalesce(F.col(payload_column).cast("string"), F.lit("")).cast("binary").alias("payload"))
-    rows = rows.withColumn("digest", F.when(F.length("payload") >= smallest, F.sha2("payload", 256)))
-    stored = (rows.where("digest IS NOT NULL").groupBy("digest")
+    large = F.length("payload") >= smallest
+    # Small pages have a key of their own, so that the join spreads them.
+    rows = rows.withColumn("digest", F.when(large, F.sha2("payload", 256)).otherwise(F.hex(F.xxhash64("id", "url", "payload"))))
+    stored = (rows.where(large).groupBy("digest")
               .agg(F.max("id").alias("stored"), F.count("*").alias("n")).where("n > 1").drop("n"))
     refers_to = F.when(~F.col("id").eqNullSafe(F.col("stored")), F.col("stored"))
     return rows.join(stored, "digest", "left").select("id", "url", "payload", refers_to.alias("refers_to"))
@@ -241,7 +256,7 @@ def read_archives(files: DataFrame) -> DataFrame:
             for path in batch["path"]:
                 system, at = file_at(path)
                 rows, held = [], 0
-                with system.open_input_stream(at, compression=None) as source:
+                with system.open_input_file(at) as source:
                     for item in salvage(source):
                         rows.append(row(path, item))
                         held += len(item.block) if isinstance(item, Record) else 0
