@@ -3,6 +3,8 @@ and filters reach the Parquet scan."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tiffin.jobs import delivery, estimates, loyalty, tables
@@ -30,3 +32,9 @@ def test_filter_and_projection_reach_the_scan(spark, data_root):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(product_id), EqualTo(product_id,2)]" in text
     assert "ReadSchema: struct<user_id:bigint,product_id:bigint>" in text
+
+
+def test_tickets_are_not_regrouped_to_name_their_ingredients(spark, data_root):
+    text = plan_text(delivery.kitchen_tickets(spark, f"{data_root}/sf0.001"))
+    assert re.search(r"HashAggregate\(keys=\[order_id", text)
+    assert not re.search(r"(ObjectHash|Sort)Aggregate\(keys?=\[order_id", text)

@@ -66,28 +66,43 @@ def kitchen_tickets(order_lines: DataFrame, menu: DataFrame, recipes: DataFrame,
     something that is still in it counts twice. Ids that name no ingredient are ignored. Equal rolls of an
     order are one row; cancelled orders are included.
 
-    Menu, recipes and ingredients have a fixed size and go to every task; lines are shuffled once.
+    Menu, recipes and ingredients have a fixed size and go to every task. Lines are shuffled once, as what
+    each changes in its recipe: mostly nothing. Only the finished rows carry lists and names.
     """
     on_file = ingredients.agg(F.collect_set("ingredient_id")).scalar()
+    name = F.array_join(F.sort_array(F.collect_list(F.coalesce("ingredient_name", F.lit("?")))), ", ")
+    names = (ingredients.where(F.col("ingredient_id").isNotNull()).groupBy("ingredient_id").agg(name.alias("name"))
+             .agg(F.map_from_entries(F.collect_list(F.struct("ingredient_id", "name")))).scalar())
 
     def known(ids):
         return F.array_intersect(split_ids(ids), on_file)
 
+    def written(contents):
+        return F.struct(F.array_join(contents.cast("array<string>"), ",").alias("ingredient_ids"),
+                        F.array_join(F.transform(contents, lambda one: F.col("names")[one]), ", ").alias("ingredients"))
+
     recipe = (recipes.select("item_id", F.explode(known("ingredient_ids")).alias("one"))
-              .groupBy("item_id").agg(F.collect_set("one").alias("recipe")))
-    made_of = F.array_except(F.coalesce("recipe", F.array().cast("array<bigint>")), known("exclusions"))
-    rolls = (order_lines.join(F.broadcast(recipe), "item_id", "left")
-             .select("order_id", "item_id", F.sort_array(F.concat(made_of, known("extras"))).alias("contents"))
-             .groupBy("order_id", "item_id", "contents").agg(F.count(F.lit(1)).alias("units")))
-    # Names are looked up where the rolls already are: the keys don't change, so nothing is shuffled again.
-    name = F.when(F.col("at").isNotNull(), F.struct("at", F.coalesce("ingredient_name", F.lit("?")).alias("name")))
-    named = (rolls.select("*", F.posexplode_outer("contents").alias("at", "ingredient_id"))
-             .join(F.broadcast(ingredients.select("ingredient_id", "ingredient_name")), "ingredient_id", "left")
-             .groupBy("order_id", "item_id", "contents", "units").agg(F.sort_array(F.collect_list(name)).alias("named")))
-    return (named.join(F.broadcast(menu.select("item_id", "item_name")), "item_id", "left")
-            .select("order_id", "item_id", "item_name",
-                    F.array_join(F.col("contents").cast("array<string>"), ",").alias("ingredient_ids"),
-                    F.array_join("named.name", ", ").alias("ingredients"), "units"))
+              .groupBy("item_id").agg(F.sort_array(F.collect_set("one")).alias("recipe"))
+              .withColumn("names", names).select("item_id", "recipe", written(F.col("recipe")).alias("as_is")))
+    made_of = F.coalesce("recipe", F.array().cast("array<bigint>"))
+    # An id can only stand where a digit does.
+    lists = F.when(F.col("exclusions").rlike("[0-9]") | F.col("extras").rlike("[0-9]"), F.struct(
+        F.array_intersect(known("exclusions"), made_of).alias("without"), known("extras").alias("extra")))
+    # An extra that was also taken out of the recipe changes nothing, so equal rolls have equal changes.
+    change = F.struct(F.sort_array(F.array_except("lists.without", "lists.extra")).alias("less"),
+                      F.sort_array(F.array_except("lists.extra", "lists.without")).alias("more"))
+    rolls = (order_lines.join(F.broadcast(recipe.select("item_id", "recipe")), "item_id", "left")
+             .select("order_id", "item_id", lists.alias("lists"))
+             .select("order_id", "item_id", F.when(F.col("lists").isNotNull(), change).alias("change"))
+             .select("order_id", "item_id", F.when(F.size("change.less") + F.size("change.more") > 0, F.col("change")).alias("change"))
+             .groupBy("order_id", "item_id", "change").agg(F.count(F.lit(1)).alias("units")))
+    contents = F.sort_array(F.concat(F.array_except(made_of, F.col("change.less")), F.col("change.more")))
+    nothing = F.struct(F.lit("").alias("ingredient_ids"), F.lit("").alias("ingredients"))
+    return (rolls.join(F.broadcast(recipe), "item_id", "left").withColumn("names", names)
+            .select("order_id", "item_id", "units", F.when(F.col("change").isNull(), F.coalesce("as_is", nothing))
+                    .otherwise(written(contents)).alias("made"))
+            .join(F.broadcast(menu.select("item_id", "item_name")), "item_id", "left")
+            .select("order_id", "item_id", "item_name", "made.ingredient_ids", "made.ingredients", "units"))
 
 
 _IDS = ("list_intersect(list_distinct(list_transform(string_split(coalesce({c}, ''), ','), lambda p: "
