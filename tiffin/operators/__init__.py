@@ -7,9 +7,10 @@ from tiffin.operators.relational import (
     rank_within,
     ratio_truncated,
     rows_at_extreme,
+    stacked,
     top_k,
     top_with_ties,
 )
 
 __all__ = ["connected_components", "join_asof", "join_theta", "rank_within", "ratio_truncated",
-           "rows_at_extreme", "top_k", "top_with_ties"]
+           "rows_at_extreme", "stacked", "top_k", "top_with_ties"]

@@ -11,6 +11,7 @@ a hot customer's rows over many partitions.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -122,6 +123,18 @@ def join_asof(facts: DataFrame, anchors: DataFrame, on: str, time: str, anchor:
     return facts.join(nearest, [on, time])
 
 
+def stacked(on: str, *tables: DataFrame) -> DataFrame:
+    """The rows of all ``tables`` with a known ``on``, to group them by ``on`` together.
+
+    A column that a table lacks is NULL there, and aggregates skip NULLs, so each figure is that
+    of its own table; a count of 0 or a NULL extreme tells that a table has no row for the key. A task
+    then holds one hash table. Grouping each table by itself and joining the results holds
+    one for each, and a sorted copy of both.
+    """
+    rows = functools.reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
+    return rows.where(F.col(on).isNotNull())
+
+
 def ratio_truncated(total: Column, count: Column) -> Column:
     """``total / count`` truncated toward zero; NULL when count is 0."""
     return F.call_function("div", total, F.nullif(count, F.lit(0)))

@@ -46,7 +46,7 @@ from tiffin.functions import (
     split_ids,
     weekday_name,
 )
-from tiffin.operators import ratio_truncated, top_k
+from tiffin.operators import ratio_truncated, stacked, top_k
 
 
 def _one():
@@ -375,14 +375,14 @@ def preparation_time_by_order(order_lines: DataFrame, deliveries: DataFrame) ->
     the sum of their waits over item_count. Both follow exactly from per-order
     counts and minute sums, so no pairs are materialised.
     """
-    lines = order_lines.groupBy("order_id").agg(
-        F.count("item_id").alias("__items"),
-        F.count("ordered_at").alias("__timed"),
-        F.sum(minute_index("ordered_at")).alias("__order_minutes"))
-    picks = (deliveries.where(F.col("picked_up_at").isNotNull()).groupBy("order_id")
-             .agg(F.count(_one()).alias("__picks"),
-                  F.sum(minute_index("picked_up_at")).alias("__pick_minutes")))
-    joined = lines.join(picks, "order_id")
+    lines = order_lines.select("order_id", "item_id", minute_index("ordered_at").alias("__ordered"), _one().alias("__line"))
+    picks = (deliveries.where(F.col("picked_up_at").isNotNull())
+             .select("order_id", minute_index("picked_up_at").alias("__picked")))
+    joined = stacked("order_id", lines, picks).groupBy("order_id").agg(
+        F.count("__line").alias("__lines"), F.count("item_id").alias("__items"),
+        F.count("__ordered").alias("__timed"), F.sum("__ordered").alias("__order_minutes"),
+        F.count("__picked").alias("__picks"), F.sum("__picked").alias("__pick_minutes")
+    ).where((F.col("__lines") > 0) & (F.col("__picks") > 0))
     item_count = F.col("__items") * F.col("__picks")
     waits = F.col("__timed") * F.col("__pick_minutes") - F.col("__picks") * F.col("__order_minutes")
     prep = F.when(F.col("__timed") > 0, ratio_truncated(waits, item_count))
