@@ -403,11 +403,11 @@ GROUP BY l.order_id
 def _order_waits(order_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per order with a timed line and a pickup: ``order_id, order_size, wait``
     from the earliest order time to the earliest pickup, in minute boundaries."""
-    lines = order_lines.groupBy("order_id").agg(F.count("item_id").alias("order_size"),
-                                               F.min("ordered_at").alias("__ordered"))
-    picks = (deliveries.where(F.col("picked_up_at").isNotNull()).groupBy("order_id")
-             .agg(F.min("picked_up_at").alias("__picked")))
-    return (lines.where(F.col("__ordered").isNotNull()).join(picks, "order_id")
+    both = stacked("order_id", order_lines.select("order_id", "item_id", "ordered_at"),
+                   deliveries.select("order_id", "picked_up_at"))
+    orders = both.groupBy("order_id").agg(F.count("item_id").alias("order_size"), F.min("ordered_at").alias("__ordered"),
+                                          F.min("picked_up_at").alias("__picked"))
+    return (orders.where(F.col("__ordered").isNotNull() & F.col("__picked").isNotNull())
             .select("order_id", "order_size",
                     minutes_between("__ordered", "__picked").alias("wait")))
 
