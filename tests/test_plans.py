@@ -34,7 +34,7 @@ def test_filter_and_projection_reach_the_scan(spark, data_root):
     assert "ReadSchema: struct<user_id:bigint,product_id:bigint>" in text
 
 
-@pytest.mark.parametrize("name", ["preparation_time_by_order", "prep_time_by_order_size", "prep_time_correlation"])
+@pytest.mark.parametrize("name", ["preparation_time_by_order", "prep_time_by_order_size", "prep_time_correlation", "largest_delivered_order"])
 def test_lines_and_deliveries_are_grouped_together(spark, data_root, name):
     text = plan_text(getattr(delivery, name)(spark, f"{data_root}/sf0.001"))
     assert "Join" not in text and text.count("Exchange hashpartitioning(order_id") == 1

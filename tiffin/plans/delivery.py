@@ -188,12 +188,11 @@ def largest_delivered_order(order_lines: DataFrame, deliveries: DataFrame, k: in
     pairs: an order delivered twice counts its lines twice. Computed as lines
     per order times delivered rows per order, then a distributed top-k.
     """
-    rows = (deliveries.where(delivered_flag("listed")).groupBy("order_id")
-            .agg(F.count(_one()).alias("__rows")))
-    lines = order_lines.groupBy("order_id").agg(F.count(_one()).alias("__lines"))
-    sized = rows.join(lines, "order_id").select(
-        "order_id", (F.col("__rows") * F.col("__lines")).alias("item_count"))
-    return top_k(sized, [F.desc("item_count"), F.asc("order_id")], k)
+    rows = delivered_order_ids(deliveries).withColumn("__row", _one())
+    lines = order_lines.select("order_id", _one().alias("__line"))
+    sized = stacked("order_id", lines, rows).groupBy("order_id").agg(
+        (F.count("__row") * F.count("__line")).alias("item_count"))
+    return top_k(sized.where(F.col("item_count") > 0), [F.desc("item_count"), F.asc("order_id")], k)
 
 
 LARGEST_DELIVERED_ORDER_SQL = f"""
