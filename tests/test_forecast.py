@@ -80,6 +80,19 @@ def test_planted_segments_are_found(spark):
     assert {r.customer_id: r.segment for r in found.collect()} == {i: 1 if i < 60 else 2 if i < 90 else 3 for i in range(110)}
 
 
+def test_habits_are_worked_out_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(x):
+        read.add(1)
+        return x
+
+    habits = spark.range(40).select("id", F.udf(counted, "long")("id").alias("orders")).selectExpr(
+        "id AS customer_id", "orders + 1 AS orders", "1.0D AS units_per_order", "0.0D AS changed_share",
+        "12.0D AS usual_hour", "CAST(orders AS double) AS avg_distance_km")
+    assert cluster(habits)[0].count() == 40 and read.value == 40
+
+
 def test_every_customer_has_the_same_segment_again(spark, data_root):
     tables = [load_table(spark, f"{data_root}/odd", name) for name in ("order_lines", "deliveries")]
     first, second = ({r.customer_id: r.segment for r in customer_segments(*tables).collect()} for _ in range(2))

@@ -44,17 +44,18 @@ def cluster(habits: DataFrame) -> tuple[DataFrame, dict[int, float]]:
     """``habits`` with ``segment``, and the silhouette of each number of segments that was tried.
 
     Segment 1 has the most customers. Unknown hours and distances count as the average. Rows are put
-    in order first, so the same customers get the same segments again.
+    in order first, so the same customers get the same segments again. Habits are worked out once
+    and stored, as every pass over the customers reads them.
     """
-    usual = habits.agg(F.avg("avg_distance_km")).first()[0] or 0.0
+    parts = int(habits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(habits.sparkSession)  # sets the folder for checkpoints
+    stored = habits.repartition(parts, "customer_id").sortWithinPartitions("customer_id").checkpoint()
+    usual = stored.agg(F.avg("avg_distance_km")).first()[0] or 0.0
     angle = F.col("usual_hour") * (math.pi / 12)
-    known = habits.withColumns({
+    rows = stored.withColumns({
         "log_orders": F.log("orders"), "log_size": F.log("units_per_order"),
         "hour_x": F.coalesce(F.sin(angle), F.lit(0.0)), "hour_y": F.coalesce(F.cos(angle), F.lit(0.0)),
         "log_distance": F.log1p(F.greatest(F.coalesce("avg_distance_km", F.lit(usual)), F.lit(0.0)))})
-    parts = int(habits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared_dir(habits.sparkSession)  # sets the folder for checkpoints
-    rows = known.repartition(parts, "customer_id").sortWithinPartitions("customer_id").checkpoint()
     different = rows.select(*FEATURES).distinct().limit(MOST_SEGMENTS + 1).count()
     if different < 3:
         return rows.select(*habits.columns, F.lit(1).alias("segment")), {}
