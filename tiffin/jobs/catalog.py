@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import inspect
 
+from pyspark.sql import DataFrame
+
 from tiffin.jobs import Job, delivery, estimates, loyalty, standing, streams, tables
 
 _MODULES = (loyalty, delivery, tables, estimates, standing, streams)
@@ -13,10 +15,10 @@ def _is_job(value) -> bool:
     if not callable(value) or isinstance(value, type):
         return False
     try:
-        params = list(inspect.signature(value, follow_wrapped=False).parameters)
+        signature = inspect.signature(value, follow_wrapped=False)
     except (TypeError, ValueError):
         return False
-    return params[:2] == ["spark", "data_dir"] and len(params) == 2
+    return list(signature.parameters) == ["spark", "data_dir"] and signature.return_annotation in ("DataFrame", DataFrame)
 
 
 def all_jobs() -> dict[str, Job]:
