@@ -2,6 +2,7 @@
 
 import collections
 import os
+import sys
 
 import pytest
 import sentencepiece
@@ -67,3 +68,20 @@ def test_alignment_matches_byte_ranges(table, monkeypatch, counts_at_once):
 
 def test_alignment_of_no_rows(table):
     assert alignment.align_tokens(table("doc_id long, text string", []), *FILES, digest=True).collect() == []
+
+
+def test_long_texts_are_aligned_without_calls_per_word():
+    with open(FILES[0], encoding="utf-8") as words, open(FILES[1], "rb") as model:
+        aligner = alignment.Aligner(words.read(), model.read())
+
+    def calls(text):
+        seen = []
+        sys.setprofile(lambda frame, event, arg: seen.append(event) if event == "call" else None)
+        try:
+            aligner.align_batch([text])
+        finally:
+            sys.setprofile(None)
+        return len(seen)
+
+    short, long = " ".join(f"made{k}up" for k in range(10)), " ".join(f"word{k}s" for k in range(5000))
+    assert calls(long) <= calls(short) + 10

@@ -1,9 +1,7 @@
 """Which tokens of two tokenizers cover the same text.
 
 Every text is tokenised whole by both: by byte-level BPE, and by SentencePiece BPE, which
-puts a space before it. Where both have a token that starts with a space at the same byte,
-both have just ended one there too, and the text can be cut. Words come back
-all the time, so a task aligns each pair of id sequences between two cuts once and keeps it.
+puts a space before it. The tokens of many texts are then aligned at once, by the bytes at which they end.
 
 How often two tokens are linked is counted over all documents. The counts are as many as
 pairs of tokens that occur linked, whatever the corpus; tasks look them up in slices of
@@ -15,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +23,10 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.llm.scratch import no_cycle_search, saved
+from tiffin.llm.scratch import saved
 
-#: Bytes of text aligned at once, and sequences between cuts that a task remembers.
+#: Bytes of text aligned at once.
 BATCH_BYTES = 1 << 20
-KEPT_WINDOWS = 1 << 18
 #: Links counted at once, and counts sent to the tasks at once (16 bytes each).
 COUNTED_LINKS = 1 << 22
 SLICE = 1 << 22
@@ -53,54 +50,20 @@ def byte_level_tokens(vocabulary: str) -> dict[bytes, int]:
 
 
 class Vocabulary:
-    """Bytes of the tokens by id, their lengths, and whether they start with a space."""
+    """Bytes of the tokens by id, and their lengths."""
 
     def __init__(self, plain: dict[int, bytes]):
         #: An id without bytes, such as that of an unknown piece, spells nothing.
         self.plain = [plain.get(k, b"") for k in range(max(plain) + 1)]
-        self.lengths = [len(token) for token in self.plain]
-        self.length = np.array(self.lengths)
-        self.spaced = np.array([token[:1] == b" " for token in self.plain])
+        self.length = np.array([len(token) for token in self.plain])
 
     def bytes_of(self, ids: list[int]) -> bytes:
         """What the tokens spell."""
         return b"".join(map(self.plain.__getitem__, ids))
 
 
-def align(left: tuple[int, ...], right: tuple[int, ...], a: Vocabulary, b: Vocabulary) -> tuple[list[str], tuple[int, ...]]:
-    """The groups of tokens between the places where both end one, and the pairs that share a byte.
-
-    Both sequences spell the same bytes. A pair is the first id times the size of ``b`` plus the second.
-    """
-    groups, links, size, i, j, first_i, first_j = [], [], len(b.plain), 0, 0, 0, 0
-    a_lengths, b_lengths = a.lengths, b.lengths
-    k, m = left[0], right[0]
-    left_end, right_end = a_lengths[k], b_lengths[m]
-    while True:
-        links.append(k * size + m)
-        if left_end < right_end:
-            i += 1
-            k = left[i]
-            left_end += a_lengths[k]
-        elif right_end < left_end:
-            j += 1
-            m = right[j]
-            right_end += b_lengths[m]
-        else:
-            i, j = i + 1, j + 1
-            if i - first_i == j - first_j == 1:
-                groups.append(f"{k}|{m}")
-            else:
-                groups.append(f"{','.join(map(str, left[first_i:i]))}|{','.join(map(str, right[first_j:j]))}")
-            if i == len(left):
-                return groups, tuple(links)
-            first_i, first_j, k, m = i, j, left[i], right[j]
-            left_end += a_lengths[k]
-            right_end += b_lengths[m]
-
-
 class Aligner:
-    """Tokenises texts twice and aligns the tokens, remembering what lies between cuts."""
+    """Tokenises texts twice and aligns the tokens."""
 
     def __init__(self, vocabulary: str, model: bytes):
         ranks = byte_level_tokens(vocabulary)
@@ -110,11 +73,9 @@ class Aligner:
         self.b = Vocabulary({k: bytes([int(piece[3:5], 16)]) if self.pieces.is_byte(k) else piece.replace("▁", " ").encode()
                              for k in range(self.pieces.get_piece_size()) if not self.pieces.is_control(k)
                              and not self.pieces.is_unknown(k) for piece in [self.pieces.id_to_piece(k)]})
-        self.forget()
-
-    def forget(self) -> None:
-        #: By id tuples between two cuts: the groups as text, their number, and the links.
-        self.known: dict[tuple[tuple[int, ...], tuple[int, ...]], tuple[str, int, tuple[int, ...]]] = {}
+        #: Each id as text with each mark that can follow it: row 3 * id + number of the mark.
+        self.written = np.array([f"{k}{mark}" for k in range(max(len(self.a.plain), len(self.b.plain))) for mark in ",|;"], "S")
+        self.written_length = np.char.str_len(self.written)
 
     def align_batch(self, texts: list[str]) -> list[tuple[int, int, int, int, str, np.ndarray, np.ndarray]]:
         """For each text the numbers of its tokens in both, groups and links, the groups, and its
@@ -122,8 +83,6 @@ class Aligner:
 
         Texts that one of the tokenizers can't give back have no tokens.
         """
-        if len(self.known) > KEPT_WINDOWS:
-            self.forget()
         left, right = [self.bpe.encode_ordinary(" " + x) if x else [] for x in texts], self.pieces.encode(texts, num_threads=1)
         sizes = []
         for k, text in enumerate(texts):
@@ -131,30 +90,36 @@ class Aligner:
             if not (self.a.bytes_of(left[k]) == plain == self.b.bytes_of(right[k])):
                 left[k], right[k], plain = [], [], b""
             sizes.append(len(plain))
-        ends = np.cumsum(sizes)
-        all_left, all_right = tuple(chain.from_iterable(left)), tuple(chain.from_iterable(right))
-        ids_left, ids_right = np.array(all_left, np.int64), np.array(all_right, np.int64)
-        at_left = np.cumsum(self.a.length[ids_left]) - self.a.length[ids_left]
-        at_right = np.cumsum(self.b.length[ids_right]) - self.b.length[ids_right]
-        cut = np.zeros(int(ends[-1]) + 1 if len(ends) else 1, bool)
-        cut[at_left[self.a.spaced[ids_left]]] = True
-        cuts = at_right[self.b.spaced[ids_right]]
-        cuts = cuts[cut[cuts]]  # each text starts with a space, so it starts with a cut
-        known, windows = self.known, []
-        spans = (pairwise([*np.searchsorted(at, cuts).tolist(), len(at)]) for at in (at_left, at_right))
-        for (i, i_end), (j, j_end) in zip(*spans, strict=True):
-            key = all_left[i:i_end], all_right[j:j_end]
-            window = known.get(key)
-            if window is None:
-                groups, links = align(*key, self.a, self.b)
-                window = known[key] = ";".join(groups), len(groups), links
-            windows.append(window)
-        found = []
-        for k, (first, last) in enumerate(pairwise(np.searchsorted(cuts, [0, *ends]).tolist())):
-            groups, counts, links = zip(*windows[first:last], strict=True) if last > first else ((), (), ())
-            links = np.array(list(chain.from_iterable(links)), np.uint64)
-            found.append((len(left[k]), len(right[k]), sum(counts), len(links), ";".join(groups),
-                          *np.unique(links, return_counts=True)))
+        ids_a, ids_b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (left, right))
+        text_ends = np.cumsum(sizes)
+
+        # Between two stops, at which a token of either ends, there is one token of each: a link.
+        ending = np.zeros(sum(sizes) + 1, np.uint8)
+        ending[np.cumsum(self.a.length[ids_a])] = 1
+        ending[np.cumsum(self.b.length[ids_b])] += 2
+        stops = np.flatnonzero(ending)
+        ending = ending[stops]
+        ends_a, ends_b, ends_both = ending != 2, ending != 1, ending == 3
+        a_done, b_done, groups_done = np.cumsum(ends_a), np.cumsum(ends_b), np.cumsum(ends_both)
+        links = ids_a[a_done - ends_a] * len(self.b.plain) + ids_b[b_done - ends_b]
+
+        # A group is written as its tokens of a, then those of b.
+        group = groups_done - ends_both
+        b_before, a_until = np.append(0, b_done[ends_both]), a_done[ends_both]
+        order = np.empty(len(ids_a) + len(ids_b), np.int64)
+        order[np.arange(len(ids_a)) + b_before[group[ends_a]]] = 3 * ids_a + ends_both[ends_a]
+        order[np.arange(len(ids_b)) + a_until[group[ends_b]]] = 3 * ids_b + 2 * ends_both[ends_b]
+        written = self.written[order].tobytes().translate(None, b"\0").decode()
+        written_ends = np.append(0, np.cumsum(self.written_length[order]))
+
+        found, first, first_group, first_char, tokens = [], 0, 0, 0, 0
+        for k, last in enumerate(np.searchsorted(stops, text_ends, "right").tolist()):
+            n_a, n_b = len(left[k]), len(right[k])
+            tokens += n_a + n_b
+            last_group, last_char = int(groups_done[last - 1]) if last else 0, int(written_ends[tokens])
+            found.append((n_a, n_b, last_group - first_group, last - first, written[first_char:last_char].removesuffix(";"),
+                          *np.unique(links[first:last], return_counts=True)))
+            first, first_group, first_char = last, last_group, last_char
         return found
 
 
@@ -194,8 +159,7 @@ def align_tokens(docs: DataFrame, vocabulary_file: str, model_file: str, digest:
         for batch in batches:
             for first, last in _slices(batch["text"], BATCH_BYTES):
                 part = batch.slice(first, last - first)
-                with no_cycle_search():
-                    found = aligner.align_batch([text or "" for text in part["text"].to_pylist()])
+                found = aligner.align_batch([text or "" for text in part["text"].to_pylist()])
                 *counts, groups, links, times = zip(*found, strict=True)
                 if digest:
                     groups = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in groups]
