@@ -68,6 +68,21 @@ def test_names_of_special_tokens_become_their_ids():
     assert tokens.TextEncoder(vocabulary).encode(texts) == [whole.encode(x, add_special_tokens=False).ids for x in texts]
 
 
+@pytest.mark.parametrize("kept", [0, 1 << 20])
+def test_a_worker_keeps_ids_and_gives_those_of_whole_texts(monkeypatch, kept):
+    monkeypatch.setattr(tokens, "KEPT_CHARS", kept)
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    whole, chance = Tokenizer.from_str(vocabulary), random.Random(3)
+    # Made-up texts, full of places where white space and words meet.
+    marks = ["a", "The", "'s", "1", ",", "é", "中", "𝔘", "\n", "\t", "\xa0", "\x1c", "<|endoftext|>", " ", " ", " ", " "]
+    for _ in range(50):
+        texts = ["", *("".join(chance.choices(marks, k=chance.randint(0, 12))) for _ in range(20))]
+        found = tokens.text_encoder(vocabulary).encode(texts)
+        assert found == [whole.encode(x, add_special_tokens=False).ids for x in texts]
+    assert tokens.text_encoder(vocabulary) is tokens.text_encoder(vocabulary)
+
+
 def test_frames_are_read_one_by_one_and_checked():
     out = io.BytesIO()
     tokens.write_frames(out, [(5, np.arange(9)), (None, np.arange(0)), (7, np.arange(70_000))])

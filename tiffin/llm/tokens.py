@@ -11,9 +11,12 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, count, islice
 
 import numpy as np
 import pandas as pd
@@ -40,8 +43,17 @@ READ_BYTES = 8 << 20
 #: How byte-level BPE vocabularies split a text before merging.
 BYTE_LEVEL_SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Words whose ids a task keeps.
-KEPT_WORDS = 1 << 19
+#: Where a space follows something else than white space. Byte-level BPE has no token across such a place.
+WORD_START = re.compile(r"(?<=\S)(?= )")
+#: Characters of the parts of texts whose ids a worker keeps.
+KEPT_CHARS = 1 << 23
+
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+#: How these vocabularies write each byte: a printable one as its character, the others, in order, as those from 256 on.
+BYTE_CHARACTERS = {byte: chr(byte) for byte in _PRINTABLE} | {
+    byte: chr(256 + k) for k, byte in enumerate(byte for byte in range(256) if byte not in _PRINTABLE)}
+#: UTF-8 has no byte 255, and these vocabularies write no byte as a space: one stands for the other between words.
+BETWEEN = b"\xff"
 
 ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("check", "<u4")])
 FILES = "shard int, path string, documents long, tokens long"
@@ -97,46 +109,94 @@ def read_frames(source, wanted: set[int] | None = None) -> Iterator[tuple[int |
         yield None if ids[k] == -(1 << 63) else int(ids[k]), int(before[k]) // 4, np.frombuffer(plain, "<u4")
 
 
+def _gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The wanted ranges of ``values`` one after the other, and where each begins and the last ends."""
+    sizes = sizes[wanted]
+    ends = np.append(0, np.cumsum(sizes))
+    return values[np.arange(ends[-1]) + np.repeat(starts[wanted] - ends[:-1], sizes)], ends
+
+
 class TextEncoder:
     """Ids of whole texts by the tokenizers library, to which no special tokens are added.
 
-    Byte-level BPE merges within words only, so there each new word is encoded once and its
-    ids are kept for later texts. Other tokenizers get whole texts, and so do all for texts that
-    hold the name of a special token: it becomes that token's id.
+    Byte-level BPE merges within words only, so there texts are cut before words. The library
+    merges the words of all new parts in one go, and the parts' ids are kept for later texts. Other tokenizers
+    get whole texts, and so do all for texts that hold the name of a special token: it becomes
+    that token's id.
     """
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import CharDelimiterSplit
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         parts = json.loads(vocabulary)
         named = [regex.escape(token["content"]) for token in parts.get("added_tokens") or []]
         self.special = regex.compile("|".join(named) or "(?!)")
-        split = parts.get("pre_tokenizer") or {}
+        split, model = parts.get("pre_tokenizer") or {}, parts["model"]
         self.by_word = (split.get("type") == "ByteLevel" and not split.get("add_prefix_space")
-                        and split.get("use_regex", True) and not parts.get("normalizer"))
-        self.known: dict[str, list[int]] = {}
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+                        and split.get("use_regex", True) and not parts.get("normalizer") and model["type"] == "BPE"
+                        and not model.get("continuing_subword_prefix") and not model.get("end_of_word_suffix")
+                        and model["vocab"].keys() >= set(BYTE_CHARACTERS.values()))
+        if self.by_word:
+            #: The same model for words that are split and written as in the vocabulary already.
+            self.words = Tokenizer(self.tokenizer.model)
+            self.words.pre_tokenizer = CharDelimiterSplit(" ")
+            #: Bytes of each token: such a vocabulary writes a byte as one character.
+            self.length = np.zeros(max(model["vocab"].values()) + 1, np.int64)
+            self.length[list(model["vocab"].values())] = [len(token) for token in model["vocab"]]
+            self._forget()
+
+    def _forget(self) -> None:
+        #: Number of each known part. The ids of part k are sizes[k] of ids, from starts[k] on.
+        self.known: dict[str, int] = defaultdict(count().__next__)
+        self.ids, self.starts, self.sizes, self.chars = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64), 0
+
+    def _learn(self, parts: list[str]) -> None:
+        """Merge each distinct word of new parts once and add the parts' ids."""
+        split = [BYTE_LEVEL_SPLIT.findall(part) for part in parts]
+        number: dict[str, int] = defaultdict(count().__next__)
+        words = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64)
+        plain = [word.encode() for word in number]
+        written = BETWEEN.join(plain).decode("latin-1").translate(BYTE_CHARACTERS | {BETWEEN[0]: " "})
+        ids = np.array(self.words.encode_batch_fast([written])[0].ids, np.uint32)
+        ends = np.searchsorted(np.cumsum(self.length[ids]), np.cumsum([len(word) for word in plain]), "right")
+        sizes = np.diff(ends, prepend=0)
+        ids, word_ends = _gather(ids, ends - sizes, sizes, words)
+        ends = word_ends[np.cumsum([len(own) for own in split], dtype=np.int64)]
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.append(0, ends[:-1])])
+        self.sizes = np.append(self.sizes, np.diff(ends, prepend=0))
+        self.ids = np.append(self.ids, ids)
+        self.chars += sum(map(len, parts))
+
+    def encode_arrays(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text, as an array of unsigned 32-bit integers."""
+        if not self.by_word:
+            return [np.array(found.ids, np.uint32) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if self.chars > KEPT_CHARS:
+            self._forget()
+        special = {k for k, text in enumerate(texts) if self.special.search(text)}
+        parts = [[] if k in special else WORD_START.split(text) for k, text in enumerate(texts)]
+        before = len(self.known)
+        used = np.fromiter(map(self.known.__getitem__, chain.from_iterable(parts)), np.int64)
+        if len(self.known) > before:
+            self._learn(list(islice(self.known, before, None)))
+        ids, ends = _gather(self.ids, self.starts, self.sizes, used)
+        found = np.split(ids, ends[np.cumsum([len(own) for own in parts], dtype=np.int64)])[:-1]
+        for k in special:
+            found[k] = np.array(self.tokenizer.encode(texts[k], add_special_tokens=False).ids, np.uint32)
+        return found
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Ids of each text."""
-        if not self.by_word:
-            return self._ids(texts)
-        special = [k for k, text in enumerate(texts) if self.special.search(text)]
-        if special:
-            found = self.encode(["" if k in special else text for k, text in enumerate(texts)])
-            for k, ids in zip(special, self._ids([texts[k] for k in special]), strict=True):
-                found[k] = ids
-            return found
-        split = [BYTE_LEVEL_SPLIT.findall(text) for text in texts]
-        if len(self.known) > KEPT_WORDS:
-            self.known = {}
-        new = list(set(chain.from_iterable(split)).difference(self.known))
-        self.known.update(zip(new, self._ids(new), strict=True))
-        return [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
+        return [ids.tolist() for ids in self.encode_arrays(texts)]
+
+
+@lru_cache(maxsize=1)
+def text_encoder(vocabulary: str) -> TextEncoder:
+    """The encoder of this process, so that a worker's next task finds what the last one kept."""
+    return TextEncoder(vocabulary)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
@@ -160,16 +220,16 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                     part.append(texts[at + len(part)].as_py() or "")
                     chars += len(part[-1])
                 with no_cycle_search():
-                    found = encoder.encode(part)
+                    found = encoder.encode_arrays(part)
                 for k, tokens in enumerate(found):
-                    yield ids[at + k], np.array([*tokens, end_id], np.uint32)
+                    yield ids[at + k], np.append(tokens, np.uint32(end_id))
                 at += len(part)
 
     def write(batches):
         shard = TaskContext.get().partitionId()
         uri, system, path = new_file(folder, f"shard-{shard:06d}")
         with system.open_output_stream(path) as out:
-            documents, tokens = write_frames(out, encoded(batches, TextEncoder(vocabulary.value)))
+            documents, tokens = write_frames(out, encoded(batches, text_encoder(vocabulary.value)))
         yield pa.RecordBatch.from_pylist([{"shard": shard, "path": uri, "documents": documents, "tokens": tokens}],
                                          pa.schema([("shard", pa.int32()), ("path", pa.string()),
                                                     ("documents", pa.int64()), ("tokens", pa.int64())]))
