@@ -83,6 +83,23 @@ def test_a_worker_keeps_ids_and_gives_those_of_whole_texts(monkeypatch, kept):
     assert tokens.text_encoder(vocabulary) is tokens.text_encoder(vocabulary)
 
 
+def test_known_words_are_not_merged_again_whatever_stands_around_them():
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    encoder, text = tokens.TextEncoder(vocabulary), "one two, one."
+    encoder.encode(["one, two. one two"])
+    encoder.words = None  # merges new words
+    assert encoder.encode([text]) == [Tokenizer.from_str(vocabulary).encode(text, add_special_tokens=False).ids]
+
+
+def test_characters_are_letters_digits_or_spaces_where_the_tokenizer_says_so():
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    texts = [f"a{chr(k)}a1{chr(k)}1 {chr(k)} '{chr(k)}" for k in range(0x3000)]
+    whole = Tokenizer.from_str(vocabulary).encode_batch_fast(texts, add_special_tokens=False)
+    assert tokens.TextEncoder(vocabulary).encode(texts) == [found.ids for found in whole]
+
+
 def test_frames_are_read_one_by_one_and_checked():
     out = io.BytesIO()
     tokens.write_frames(out, [(5, np.arange(9)), (None, np.arange(0)), (7, np.arange(70_000))])

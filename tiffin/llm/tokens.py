@@ -21,7 +21,6 @@ from itertools import chain, count, islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -37,16 +36,14 @@ SEEKABLE = 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 
 #: Characters handed to the tokenizer at once, and bytes read from a file at once.
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 21
 READ_BYTES = 8 << 20
 
-#: How byte-level BPE vocabularies split a text before merging.
-BYTE_LEVEL_SPLIT = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Where a space follows something else than white space. Byte-level BPE has no token across such a place.
-WORD_START = re.compile(r"(?<=\S)(?= )")
-#: Characters of the parts of texts whose ids a worker keeps.
+#: Characters, counted as UTF-8 bytes, of the words whose ids a worker keeps.
 KEPT_CHARS = 1 << 23
+#: Classes of characters that byte-level BPE vocabularies tell apart before merging; what is in none is of class OTHER.
+CLASSES = {1: r"\p{L}+", 2: r"\p{N}+", 3: r"\s+"}
+SPACE, OTHER = 3, 4
 
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 #: How these vocabularies write each byte: a printable one as its character, the others, in order, as those from 256 on.
@@ -54,6 +51,7 @@ BYTE_CHARACTERS = {byte: chr(byte) for byte in _PRINTABLE} | {
     byte: chr(256 + k) for k, byte in enumerate(byte for byte in range(256) if byte not in _PRINTABLE)}
 #: UTF-8 has no byte 255, and these vocabularies write no byte as a space: one stands for the other between words.
 BETWEEN = b"\xff"
+WRITTEN = BYTE_CHARACTERS | {BETWEEN[0]: " "}
 
 ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("check", "<u4")])
 FILES = "shard int, path string, documents long, tokens long"
@@ -119,56 +117,95 @@ def _gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, wanted: n
 class TextEncoder:
     """Ids of whole texts by the tokenizers library, to which no special tokens are added.
 
-    Byte-level BPE merges within words only, so there texts are cut before words. The library
-    merges the words of all new parts in one go, and the parts' ids are kept for later texts. Other tokenizers
+    Byte-level BPE merges within words only, so there texts are cut into words. The library
+    merges all new words in one go, and their ids are kept for later texts. Other tokenizers
     get whole texts, and so do all for texts that hold the name of a special token: it becomes
     that token's id.
     """
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import CharDelimiterSplit
+        from tokenizers import Regex, Tokenizer
+        from tokenizers.models import BPE
+        from tokenizers.pre_tokenizers import CharDelimiterSplit, Split
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         parts = json.loads(vocabulary)
-        named = [regex.escape(token["content"]) for token in parts.get("added_tokens") or []]
-        self.special = regex.compile("|".join(named) or "(?!)")
+        named = [re.escape(token["content"]) for token in parts.get("added_tokens") or []]
+        self.special = re.compile("|".join(named) or "(?!)")
         split, model = parts.get("pre_tokenizer") or {}, parts["model"]
         self.by_word = (split.get("type") == "ByteLevel" and not split.get("add_prefix_space")
                         and split.get("use_regex", True) and not parts.get("normalizer") and model["type"] == "BPE"
                         and not model.get("continuing_subword_prefix") and not model.get("end_of_word_suffix")
+                        and not model.get("dropout")
                         and model["vocab"].keys() >= set(BYTE_CHARACTERS.values()))
         if self.by_word:
-            #: The same model for words that are split and written as in the vocabulary already.
-            self.words = Tokenizer(self.tokenizer.model)
+            #: The same model for words that are split and written as in the vocabulary already. Each comes once, so it keeps none.
+            merges = [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+            self.words = Tokenizer(BPE(model["vocab"], merges, cache_capacity=0, ignore_merges=model.get("ignore_merges", False)))
             self.words.pre_tokenizer = CharDelimiterSplit(" ")
             #: Bytes of each token: such a vocabulary writes a byte as one character.
             self.length = np.zeros(max(model["vocab"].values()) + 1, np.int64)
             self.length[list(model["vocab"].values())] = [len(token) for token in model["vocab"]]
+            #: Class of each character that has occurred, else 0. The library tells it, as its Unicode version counts.
+            self.classes = np.zeros(0x110000, np.uint8)
+            self.outside = {k: Split(Regex(pattern), "removed") for k, pattern in CLASSES.items()}
             self._forget()
 
     def _forget(self) -> None:
-        #: Number of each known part. The ids of part k are sizes[k] of ids, from starts[k] on.
-        self.known: dict[str, int] = defaultdict(count().__next__)
+        #: Number of each known word. The ids of word k are sizes[k] of ids, from starts[k] on.
+        self.known: dict[bytes, int] = defaultdict(count().__next__)
         self.ids, self.starts, self.sizes, self.chars = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64), 0
 
-    def _learn(self, parts: list[str]) -> None:
-        """Merge each distinct word of new parts once and add the parts' ids."""
-        split = [BYTE_LEVEL_SPLIT.findall(part) for part in parts]
-        number: dict[str, int] = defaultdict(count().__next__)
-        words = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64)
-        plain = [word.encode() for word in number]
-        written = BETWEEN.join(plain).decode("latin-1").translate(BYTE_CHARACTERS | {BETWEEN[0]: " "})
+    def _classes_of(self, codes: np.ndarray) -> np.ndarray:
+        """The class of each character."""
+        found = self.classes[codes]
+        if not found.all():
+            new = np.unique(codes[found == 0])
+            text, kinds = "".join(map(chr, new)), np.full(len(new), OTHER, np.uint8)
+            for kind, outside in self.outside.items():
+                inside = np.ones(len(new), bool)
+                for _, (start, end) in outside.pre_tokenize_str(text):
+                    inside[start:end] = False
+                kinds[inside] = kind
+            self.classes[new] = kinds
+            found = self.classes[codes]
+        return found
+
+    def _cut(self, text: str, firsts: np.ndarray) -> np.ndarray:
+        """Where the words of ``text`` begin, which holds texts that begin at ``firsts``.
+
+        A word is a run of one class, with the space before it if there is one. Of several white
+        spaces before a word the last stands alone or is that space. What follows an apostrophe
+        isn't cut off, as it may belong to it ('s, 'll).
+        """
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        classes = self._classes_of(codes)
+        space, before = classes == SPACE, codes[:-1]
+        begins = np.ones(len(codes), bool)
+        begins[1:] = (classes[1:] != classes[:-1]) & (before != ord(" ")) & (before != ord("'"))
+        last_space = space[:-1] & ~space[1:]
+        last_space[firsts[firsts > 0] - 1] = False
+        begins[:-1] |= last_space
+        begins[firsts] = True
+        return np.flatnonzero(begins)
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Add the ids of new words: first of those that are merged as they stand, then of those with an apostrophe."""
+        order = np.argsort([b"'" in word for word in words], kind="stable")
+        plain = [word for word in words if b"'" not in word]
+        written = BETWEEN.join(plain).decode("latin-1").translate(WRITTEN)
         ids = np.array(self.words.encode_batch_fast([written])[0].ids, np.uint32)
         ends = np.searchsorted(np.cumsum(self.length[ids]), np.cumsum([len(word) for word in plain]), "right")
-        sizes = np.diff(ends, prepend=0)
-        ids, word_ends = _gather(ids, ends - sizes, sizes, words)
-        ends = word_ends[np.cumsum([len(own) for own in split], dtype=np.int64)]
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.append(0, ends[:-1])])
-        self.sizes = np.append(self.sizes, np.diff(ends, prepend=0))
-        self.ids = np.append(self.ids, ids)
-        self.chars += sum(map(len, parts))
+        others = [found.ids for found in self.tokenizer.encode_batch_fast(
+            [words[k].decode() for k in order[len(plain):]], add_special_tokens=False)]
+        ends = np.append(ends, len(ids) + np.cumsum([len(own) for own in others], dtype=np.int64))
+        starts, sizes = np.empty((2, len(words)), np.int64)
+        sizes[order] = np.diff(ends, prepend=0)
+        starts[order] = len(self.ids) + ends - sizes[order]
+        self.starts, self.sizes = np.append(self.starts, starts), np.append(self.sizes, sizes)
+        self.ids = np.concatenate([self.ids, ids, np.fromiter(chain.from_iterable(others), np.uint32)])
+        self.chars += sum(map(len, words))
 
     def encode_arrays(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, as an array of unsigned 32-bit integers."""
@@ -177,13 +214,23 @@ class TextEncoder:
         if self.chars > KEPT_CHARS:
             self._forget()
         special = {k for k, text in enumerate(texts) if self.special.search(text)}
-        parts = [[] if k in special else WORD_START.split(text) for k, text in enumerate(texts)]
-        before = len(self.known)
-        used = np.fromiter(map(self.known.__getitem__, chain.from_iterable(parts)), np.int64)
-        if len(self.known) > before:
-            self._learn(list(islice(self.known, before, None)))
-        ids, ends = _gather(self.ids, self.starts, self.sizes, used)
-        found = np.split(ids, ends[np.cumsum([len(own) for own in parts], dtype=np.int64)])[:-1]
+        plain = ["" if k in special else text for k, text in enumerate(texts)]
+        ends = np.cumsum([len(text) for text in plain], dtype=np.int64)
+        found = [np.empty(0, np.uint32)] * len(texts)
+        if len(ends) and ends[-1]:
+            text = "".join(plain)
+            begins = self._cut(text, np.append(0, ends[ends < ends[-1]]))
+            data = text.encode()
+            characters = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
+            offsets = np.append(characters[begins], len(data))
+            words = pa.Array.from_buffers(pa.large_binary(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+            words = words.dictionary_encode()
+            before = len(self.known)
+            numbers = np.fromiter(map(self.known.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)), np.int64)
+            if len(self.known) > before:
+                self._learn(list(islice(self.known, before, None)))
+            ids, id_ends = _gather(self.ids, self.starts, self.sizes, numbers[words.indices.to_numpy()])
+            found = np.split(ids, id_ends[np.searchsorted(begins, ends)])[:-1]
         for k in special:
             found[k] = np.array(self.tokenizer.encode(texts[k], add_special_tokens=False).ids, np.uint32)
         return found
