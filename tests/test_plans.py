@@ -44,3 +44,9 @@ def test_tickets_are_not_regrouped_to_name_their_ingredients(spark, data_root):
     text = plan_text(delivery.kitchen_tickets(spark, f"{data_root}/sf0.001"))
     assert re.search(r"HashAggregate\(keys=\[order_id", text)
     assert not re.search(r"(ObjectHash|Sort)Aggregate\(keys?=\[order_id", text)
+
+
+def test_trips_are_shuffled_once_before_their_changes_are_listed(spark, data_root):
+    text = plan_text(delivery.driver_workload(spark, f"{data_root}/sf0.001"))
+    assert len(re.findall(r"Exchange hashpartitioning\(driver_id#\w+, day#", text)) == 1
+    assert text.index("Generate inline") < text.index("REPARTITION_BY_COL")  # the plan lists its last step first

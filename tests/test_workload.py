@@ -20,6 +20,15 @@ def test_overlapping_trips_count_once_also_past_midnight(spark):
         (7, 3, 105, 90.0, 2), (8, 2, 20, 10.0, 2), (9, 1, 1440, 1440.0, 1)]
 
 
+def test_trips_that_meet_do_not_overlap_and_count_once_when_cut_at_midnight(spark):
+    trips = [(7, T(2024, 1, 1, 23, 30), "30"), (7, T(2024, 1, 2), "10"), (7, T(2024, 1, 2, 0, 10), "5"),  # one after the other
+             (8, T(2024, 1, 1, 23, 50), "20"), (8, T(2024, 1, 1, 23, 50), "20"), (8, T(2024, 1, 2), "5"),
+             (9, T(2024, 1, 1), "0"), (9, T(2024, 1, 1), None), (9, T(2024, 1, 1), "soon")]
+    deliveries = seed.frame(spark, "deliveries", [(k, who, at, None, minutes, None) for k, (who, at, minutes) in enumerate(trips)])
+    assert sorted(tuple(row) for row in driver_workload(deliveries).collect()) == [(7, 3, 45, 45.0, 1), (8, 3, 45, 20.0, 3)]
+    assert driver_workload(deliveries.limit(0)).collect() == []
+
+
 def test_tickets_list_what_goes_into_each_roll(spark):
     lines = [(1, 5, "2, 3", "1,9"), (1, 5, "3,2,2", "1"), (1, 5, None, None), (1, None, "", "2"), (2, 6, "NaN", "0")]
     tickets = kitchen_tickets(

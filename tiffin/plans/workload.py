driver_workload: shuffle each trip once, by driver and day

Symptom: driver_workload shuffled 185 MB to read 0.04 GB of deliveries.
Evidence: Each trip was split into its begin and end first; these were shuffled to sum up equal moments, of which there were hardly any, and again to put them in order.
Fix: Trips are shuffled whole by driver and day, and split into begin and end only there; the window adds up equal moments by itself.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 456 -> 252 s, shuffle 2.09 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 671 -> 403 MB; at 6 GB of input CPU 1661 -> 754 s, shuffle 13.38 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 906 -> 688 MB; with hot keys, at 1 GB of input CPU 404 -> 225 s, shuffle 2.02 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 671 -> 403 MB.

@@ -19,28 +19,29 @@ def driver_workload(deliveries: DataFrame) -> DataFrame:
     A trip lasts from its pickup for its minutes, cancelled or not; rows without driver, pickup or
     1 to 1440 minutes are left out. ``busy_minutes`` counts overlapping trips once.
 
-    Trips are cut at midnight and reduced to the changes in the number under way, so that
-    time is only put in order within one driver's day, however many trips a driver has.
+    Trips are cut at midnight and shuffled once, by driver and day, so that time is only put in
+    order within one driver's day, however many trips a driver has. Only there does each become
+    two changes in the number under way.
     """
     at = minute_index("picked_up_at") * _MINUTE + (F.date_part(F.lit("SECOND"), "picked_up_at") * 1_000_000).cast("bigint")
     trips = (deliveries.select("driver_id", at.alias("start"), clean_duration("duration").alias("minutes"))
-             .where(F.col("driver_id").isNotNull() & F.col("start").isNotNull() & F.col("minutes").between(1, LONGEST_TRIP_MINUTES))
-             .withColumn("end", F.col("start") + F.col("minutes") * _MINUTE))
-    days = F.sequence(F.floor(F.col("start") / _DAY), F.floor((F.col("end") - 1) / _DAY))
-    parts = trips.select("*", F.explode(days).alias("day"))
-    begins = F.col("start") >= F.col("day") * _DAY
+             .where(F.col("driver_id").isNotNull() & F.col("start").isNotNull() & F.col("minutes").between(1, LONGEST_TRIP_MINUTES)))
+    end = F.col("start") + F.col("minutes") * _MINUTE
+    days = F.sequence(F.floor(F.col("start") / _DAY), F.floor((end - 1) / _DAY))
+    parts = trips.select("driver_id", "start", "minutes", F.explode(days).alias("day")).repartition("driver_id", "day")
+    midnight = F.col("day") * _DAY
+    # Minutes stand where the trip itself begins, so that one cut at midnight counts once.
     changes = F.array(
-        F.struct(F.greatest("start", F.col("day") * _DAY).alias("at"), F.lit(1).alias("more"), begins.cast("int").alias("trips"),
-                 F.when(begins, F.col("minutes")).otherwise(0).alias("minutes")),
-        F.struct(F.least("end", (F.col("day") + 1) * _DAY).alias("at"), F.lit(-1).alias("more"), F.lit(0).alias("trips"),
-                 F.lit(0).cast("bigint").alias("minutes")))
-    moments = (parts.select("driver_id", "day", F.inline(changes)).groupBy("driver_id", "day", "at")
-               .agg(F.sum("more").alias("more"), F.sum("trips").alias("trips"), F.sum("minutes").alias("minutes")))
+        F.struct(F.greatest("start", midnight).alias("at"), F.lit(1).alias("more"),
+                 F.when(F.col("start") >= midnight, F.col("minutes")).alias("minutes")),
+        F.struct(F.least(end, midnight + _DAY).alias("at"), F.lit(-1).alias("more"), F.lit(None).cast("bigint").alias("minutes")))
+    # Changes at the same moment are summed together, and no time passes between them.
     in_order = Window.partitionBy("driver_id", "day").orderBy("at")
-    under_way = moments.select("driver_id", "trips", "minutes", F.sum("more").over(in_order).alias("at_once"),
-                               (F.lead("at").over(in_order) - F.col("at")).alias("lasts"))
+    under_way = (parts.select("driver_id", "day", F.inline(changes))
+                 .select("driver_id", "minutes", F.sum("more").over(in_order).alias("at_once"),
+                         (F.lead("at").over(in_order) - F.col("at")).alias("lasts")))
     return under_way.groupBy("driver_id").agg(
-        F.sum("trips").alias("trips"), F.sum("minutes").alias("trip_minutes"),
+        F.count("minutes").alias("trips"), F.sum("minutes").alias("trip_minutes"),
         (F.sum(F.when(F.col("at_once") > 0, F.col("lasts"))) / _MINUTE).alias("busy_minutes"), F.max("at_once").alias("most_at_once"))
 
 
