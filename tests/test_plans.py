@@ -50,3 +50,9 @@ def test_trips_are_shuffled_once_before_their_changes_are_listed(spark, data_roo
     text = plan_text(delivery.driver_workload(spark, f"{data_root}/sf0.001"))
     assert len(re.findall(r"Exchange hashpartitioning\(driver_id#\w+, day#", text)) == 1
     assert text.index("Generate inline") < text.index("REPARTITION_BY_COL")  # the plan lists its last step first
+
+
+def test_only_large_customers_purchases_are_joined_to_their_ranks(spark, data_root):
+    text = plan_text(loyalty.ranked_transactions(spark, f"{data_root}/sf0.001"))
+    assert "rank(purchase_date" in text
+    assert (text.count("LeftAnti"), text.count("LeftSemi")) == (1, 2)

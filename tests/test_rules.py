@@ -6,6 +6,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from tests import seed
 from tests.compare import normalise
 from tiffin.operators.relational import rank_within, rows_at_extreme
@@ -175,6 +178,19 @@ def test_ranks_keep_rows_whose_group_is_null(spark):
     assert sorted(r.x for r in rows_at_extreme(df, "g", "x").collect()) == [1, 3]
 
 
+def test_ranks_of_large_and_small_groups_equal_those_of_a_window(spark):
+    # Made-up rows: group 0 and the NULL group hold a fifth each, the others two or three of 5,000 rows.
+    kind, value = F.col("id") % 5, F.when(F.col("id") % 7 > 0, F.col("id") % 11)
+    rows = spark.range(5000).select(F.when(kind == 0, 0).when(kind > 1, F.col("id") % 1201 + 1).alias("g"), value.alias("x"))
+    rows = rows.unionByName(rows.limit(50))
+    for descending, nulls_first in ((False, True), (False, False), (True, True), (True, False)):
+        order = getattr(F.col("x"), f"{'desc' if descending else 'asc'}_nulls_{'first' if nulls_first else 'last'}")()
+        want = rows.withColumn("rnk", F.rank().over(Window.partitionBy("g").orderBy(order)))
+        got = rank_within(rows, "g", "x", descending, nulls_first)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    assert rank_within(rows.limit(0), "g", "x").collect() == []
+
+
 def test_numbers_too_large_for_a_total_give_null(spark):
     # Made-up deliveries with a distance and durations far beyond any real one.
     rows = [(1, 1, dt.datetime(2022, 1, 1), "99999999999999999km", "9223372036854775807", None),

ranked_transactions: rank most customers by a window, without a join back

Symptom: ranked_transactions shuffled 116 MB to read 0.02 GB of purchases.
Evidence: To spare the few customers with very many purchases, everyone's days were counted, ranked and joined back, which shuffled them three times beside the purchases.
Fix: Only customers with over a thousandth of all purchases, under a thousand at any size, take that way now; all others are ranked by a window.
Effect: at 1 GB of input CPU 391 -> 287 s, shuffle 1.31 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.63 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 436 -> 268 MB; at 6 GB of input CPU 1357 -> 938 s, shuffle 7.95 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 3.77 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 638 -> 503 MB; with hot keys, at 1 GB of input CPU 337 -> 309 s, shuffle 1.14 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.58 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 436 -> 268 MB.

@@ -17,6 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: A group is large when it has more than one part in this many of all rows.
+LARGE_GROUPS = 1000
+
 
 def _as_list(cols) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
@@ -62,20 +65,34 @@ def rank_within(df: DataFrame, by, col: str, descending: bool = False,
     """Add ``RANK() OVER (PARTITION BY by ORDER BY col)`` to every row of ``df``.
 
     The rank is one plus the number of the group's rows that sort strictly
-    before the row; equal values share a rank and the next rank skips. Computed
-    from per-(group, value) counts, so the window only sees distinct values.
+    before the row; equal values share a rank and the next rank skips.
+
+    Most groups are ranked by a window, which shuffles each row once. A group with
+    more than a thousandth of all rows would weigh on one task there; there are
+    under a thousand of these at any size. Their ranks are computed from
+    per-(group, value) counts, so the window only sees distinct values, and joined
+    back. ``df`` is read twice, and twice more when there are such groups.
     """
     by = _as_list(by)
-    counts = df.groupBy(*by, col).agg(F.count(F.lit(1)).alias("__n"))
     value = F.col(col)
     if descending:
         order = value.desc_nulls_first() if nulls_first else value.desc_nulls_last()
     else:
         order = value.asc_nulls_first() if nulls_first else value.asc_nulls_last()
-    before = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*by).orderBy(order)
+
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"))
+    large = F.broadcast(sizes.where(F.col("__n") * LARGE_GROUPS > sizes.agg(F.sum("__n")).scalar())
+                        .select(*[F.col(b).alias(f"__k_{b}") for b in by]))
+    is_large = [df[b].eqNullSafe(large[f"__k_{b}"]) for b in by]
+    others = df.join(large, is_large, "left_anti").withColumn(name, F.rank().over(in_order).cast("bigint"))
+
+    rows = df.join(large, is_large, "left_semi")
+    counts = rows.groupBy(*by, col).agg(F.count(F.lit(1)).alias("__n"))
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     ranks = counts.select(*by, col, (F.lit(1) + F.coalesce(F.sum("__n").over(before), F.lit(0)))
                           .cast("bigint").alias(name))
-    return _join_back(df, ranks, by, col, col)
+    return others.unionByName(_join_back(rows, ranks, by, col, col))
 
 
 def top_with_ties(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int = 1) -> DataFrame:
