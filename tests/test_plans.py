@@ -46,6 +46,11 @@ def test_tickets_are_not_regrouped_to_name_their_ingredients(spark, data_root):
     assert not re.search(r"(ObjectHash|Sort)Aggregate\(keys?=\[order_id", text)
 
 
+def test_contents_of_a_changed_roll_are_worked_out_once(spark, data_root):
+    text = plan_text(delivery.kitchen_tickets(spark, f"{data_root}/sf0.001"))
+    assert text[:text.index("Exchange hashpartitioning(order_id")].count("sort_array(") == 1
+
+
 def test_trips_are_shuffled_once_before_their_changes_are_listed(spark, data_root):
     text = plan_text(delivery.driver_workload(spark, f"{data_root}/sf0.001"))
     assert len(re.findall(r"Exchange hashpartitioning\(driver_id#\w+, day#", text)) == 1

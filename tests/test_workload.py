@@ -40,6 +40,17 @@ def test_tickets_list_what_goes_into_each_roll(spark):
         (1, None, None, "2", "?", 1), (2, 6, None, "", "", 1)]
 
 
+def test_tickets_of_rolls_left_empty_and_of_ids_with_more_digits_or_a_sign(spark):
+    lines = [(1, 5, "10,9,-3", None), (1, 5, "-3, 10, 9", " "), (1, 5, "10", "10"), (1, 5, "9", "-3,10"), (1, 6, "9", "9"), (1, 6, "0", None)]
+    tickets = kitchen_tickets(
+        seed.frame(spark, "order_lines", [(order, 1, item, without, extra, None) for order, item, without, extra in lines]),
+        seed.frame(spark, "menu", []), seed.frame(spark, "recipes", [(5, "10,9"), (5, "-3")]),
+        seed.frame(spark, "ingredients", [(-3, "salt"), (9, "rice"), (10, "kale")]))
+    assert sorted(tuple(row)[1:] for row in tickets.drop("item_name").collect()) == [
+        (5, "", "", 2), (5, "-3,-3,10,10", "salt, salt, kale, kale", 1), (5, "-3,9,10", "salt, rice, kale", 1),
+        (6, "", "", 1), (6, "9", "rice", 1)]
+
+
 def test_members_are_compared_with_peers_on_their_own_days(spark):
     joined, sign_up = D(2020, 6, 10), D(2018, 3, 5)
     days = [(1, D(2020, 6, 9)), (1, joined), (1, joined), (1, D(2021, 6, 9)), (1, D(2021, 6, 10)),

@@ -68,7 +68,8 @@ def kitchen_tickets(order_lines: DataFrame, menu: DataFrame, recipes: DataFrame,
     order are one row; cancelled orders are included.
 
     Menu, recipes and ingredients have a fixed size and go to every task. Lines are shuffled once, as what
-    each changes in its recipe: mostly nothing. Only the finished rows carry lists and names.
+    each changes in its recipe: often nothing, else a short text such as "4|1,5" for no 4, but a 1 and a 5
+    more. Only the finished rows carry lists and names.
     """
     on_file = ingredients.agg(F.collect_set("ingredient_id")).scalar()
     name = F.array_join(F.sort_array(F.collect_list(F.coalesce("ingredient_name", F.lit("?")))), ", ")
@@ -90,18 +91,24 @@ def kitchen_tickets(order_lines: DataFrame, menu: DataFrame, recipes: DataFrame,
     lists = F.when(F.col("exclusions").rlike("[0-9]") | F.col("extras").rlike("[0-9]"), F.struct(
         F.array_intersect(known("exclusions"), made_of).alias("without"), known("extras").alias("extra")))
     # An extra that was also taken out of the recipe changes nothing, so equal rolls have equal changes.
-    change = F.struct(F.sort_array(F.array_except("lists.without", "lists.extra")).alias("less"),
-                      F.sort_array(F.array_except("lists.extra", "lists.without")).alias("more"))
+    less, more = F.array_except("lists.without", "lists.extra"), F.array_except("lists.extra", "lists.without")
+
+    def listed(ids):
+        return F.array_join(F.sort_array(ids).cast("array<string>"), ",")
+
+    change = F.when(F.col("lists").isNotNull(), F.concat(listed(less), F.lit("|"), listed(more)))
     rolls = (order_lines.join(F.broadcast(recipe.select("item_id", "recipe")), "item_id", "left")
              .select("order_id", "item_id", lists.alias("lists"))
-             .select("order_id", "item_id", F.when(F.col("lists").isNotNull(), change).alias("change"))
-             .select("order_id", "item_id", F.when(F.size("change.less") + F.size("change.more") > 0, F.col("change")).alias("change"))
+             .select("order_id", "item_id", change.alias("change"))
+             .select("order_id", "item_id", F.nullif("change", F.lit("|")).alias("change"))
              .groupBy("order_id", "item_id", "change").agg(F.count(F.lit(1)).alias("units")))
-    contents = F.sort_array(F.concat(F.array_except(made_of, F.col("change.less")), F.col("change.more")))
+    less, more = [F.split(F.split_part("change", F.lit("|"), F.lit(side)), ",") for side in (1, 2)]
+    ids = F.array_remove(F.concat(F.array_except(made_of.cast("array<string>"), less), more), "")  # of an empty side
+    contents = F.when(F.col("change").isNotNull(), F.sort_array(ids.cast("array<bigint>")))
     nothing = F.struct(F.lit("").alias("ingredient_ids"), F.lit("").alias("ingredients"))
-    return (rolls.join(F.broadcast(recipe), "item_id", "left").withColumn("names", names)
+    return (rolls.join(F.broadcast(recipe), "item_id", "left").withColumn("names", names).withColumn("contents", contents)
             .select("order_id", "item_id", "units", F.when(F.col("change").isNull(), F.coalesce("as_is", nothing))
-                    .otherwise(written(contents)).alias("made"))
+                    .otherwise(written(F.col("contents"))).alias("made"))
             .join(F.broadcast(menu.select("item_id", "item_name")), "item_id", "left")
             .select("order_id", "item_id", "item_name", "made.ingredient_ids", "made.ingredients", "units"))
 
